@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refundlens.functions import exprs as X
-from refundlens.operators.joins import hot_keys, is_bounded, lookup_join, DEFAULT_MAX_BROADCAST_ROWS
+from refundlens.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, is_bounded, lookup_join
 from refundlens.operators.quantiles import DEFAULT_ACCURACY, exact_percentiles
 from refundlens.sources.tables import ShopTables
 
@@ -136,17 +136,18 @@ def price_threshold(products: DataFrame, q: float = 0.75, accuracy: int = DEFAUL
     sales; null prices are ignored.  Null threshold and 0 products when no
     price is known.
     """
-    t = price_threshold_value(products, q, accuracy)
+    t = F.lit(price_threshold_value(products, q, accuracy)).cast("double")
     return products.agg(
         t.alias("price_threshold"),
         F.count_if(F.col("price") >= t).cast("long").alias("expensive_products"),
     )
 
 
-def price_threshold_value(products: DataFrame, q: float = 0.75, accuracy: int = DEFAULT_ACCURACY) -> Column:
-    """Scalar column of the expensive-price threshold."""
-    qs = exact_percentiles(products, "price", [q], accuracy=accuracy, names=["t"])
-    return qs.select("t").scalar()
+def price_threshold_value(products: DataFrame, q: float = 0.75,
+                          accuracy: int = DEFAULT_ACCURACY) -> float | None:
+    """The expensive-price threshold (one small Spark job over the catalogue prices)."""
+    row = exact_percentiles(products, "price", [q], accuracy=accuracy, names=["t"]).select("t").first()
+    return None if row is None else row["t"]
 
 
 def product_return_stats(returns: DataFrame) -> DataFrame:
@@ -286,8 +287,10 @@ def _product_lookup(t: ShopTables, p: FeatureParams) -> tuple[DataFrame, bool, D
     )
     lookup = lookup.persist()
     small = is_bounded(lookup, p.max_broadcast_rows)
-    total = t.orders.agg(F.count(F.lit(1))).scalar()
-    hot = stats.where(F.col("product_order_count") >= total * F.lit(1e-4)).select("product_id")
+    hot = None
+    if not small:
+        total = t.orders.count()
+        hot = stats.where(F.col("product_order_count") >= F.lit(total * 1e-4)).select("product_id")
     return lookup, small, hot
 
 
@@ -299,7 +302,7 @@ def feature_sums(t: ShopTables, p: FeatureParams = FeatureParams()) -> DataFrame
     per_order = orders.join(ra, "order_id", "left")
     lookup, small, hot = _product_lookup(t, p)
     per_order = lookup_join(per_order, lookup, "product_id", "left", broadcast=small, hot=hot)
-    threshold = price_threshold_value(t.products, p.expensive_quantile, p.quantile_accuracy)
+    threshold = F.lit(price_threshold_value(t.products, p.expensive_quantile, p.quantile_accuracy)).cast("double")
 
     w = F.col("w")
     rows = F.coalesce(F.col("r_rows"), F.lit(0))

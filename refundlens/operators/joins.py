@@ -35,7 +35,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], fraction: float = DEFAULT_HOT_F
     task, and the result has at most ``1 / fraction`` rows.
     """
     keys = list(keys)
-    total = df.agg(F.count(F.lit(1))).scalar()
+    total = df.agg(F.count(F.lit(1))).scalar()  # one lazy scalar subquery
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()

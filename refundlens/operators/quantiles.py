@@ -137,8 +137,9 @@ def exact_percentiles(
 
 
 def exact_percentile_value(df: DataFrame, value: str, p: float, accuracy: int = DEFAULT_ACCURACY):
-    """Scalar column of the global exact percentile ``p`` (null when no value)."""
-    return exact_percentiles(df, value, [p], accuracy=accuracy, names=["_q"]).select("_q").scalar()
+    """The global exact percentile ``p`` as a Python float (None when no value)."""
+    row = exact_percentiles(df, value, [p], accuracy=accuracy, names=["_q"]).select("_q").first()
+    return None if row is None else row["_q"]
 
 
 def approx_percentiles(
