@@ -18,7 +18,8 @@ COMPOSITE_METHOD = "Composite Score"
 METRIC_NAMES = (("precision", "Precision"), ("recall", "Recall"), ("f1", "F1-Score"))
 
 
-def _cells(pred: Column, label: Column = F.col("is_fraudster"), prefix: str = "") -> list[Column]:
+def _cells(pred: Column, label: Column | None = None, prefix: str = "") -> list[Column]:
+    label = F.col("is_fraudster") if label is None else label
     return [
         F.count_if(pred & label).cast("long").alias(f"{prefix}tp"),
         F.count_if(pred & ~label).cast("long").alias(f"{prefix}fp"),

@@ -2,8 +2,10 @@
 
 Each ``sql/<query>.sql`` file is DuckDB SQL over the shop and marketplace
 tables registered as views under their file names (``shop_orders`` ...).
-``{order_facts_cte}`` in a file is replaced by the shared definition of the
-wide fact table and the feature table in ``sql/order_facts_cte.sql``.
+A ``{name}`` token in a file is replaced by the shared common table
+expressions of ``sql/<name>.sql`` (the wide fact table and the features, the
+standardised vectors, the all-pairs density classification, the first item
+per order and return signals, the investigator labels).
 """
 
 from __future__ import annotations
@@ -11,7 +13,13 @@ from __future__ import annotations
 import os
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
-_SHARED = {"order_facts_cte": "order_facts_cte.sql"}
+_SHARED = {
+    "order_facts_cte": "order_facts_cte.sql",
+    "standardized_features_cte": "standardized_features_cte.sql",
+    "dbscan_all_pairs_cte": "dbscan_all_pairs_cte.sql",
+    "first_items_cte": "first_items_cte.sql",
+    "labels_cte": "labels_cte.sql",
+}
 
 
 def names() -> list[str]:

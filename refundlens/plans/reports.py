@@ -90,7 +90,7 @@ def approx_return_rate_by_fraud_type(spark: SparkSession, data_dir: str) -> Data
     return rp.approx_return_rate_by_fraud_type(feat.customer_activity(t), t.customers)
 
 
-def price_threshold_approx(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
+def approx_price_threshold(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Sketch 75th-percentile price (rank error <= n / accuracy) and products at or above it."""
     from pyspark.sql import functions as F
 

@@ -166,11 +166,11 @@ def load_marketplace(
     return MarketplaceTables(**frames)
 
 
-def row_counts(tables, names: dict[str, str]) -> DataFrame:
-    """One row per table: its name and row count, computed in one Spark job."""
+def row_counts(frames: list[tuple[str, DataFrame]], names: dict[str, str]) -> DataFrame:
+    """One row per (key, DataFrame): the table name ``names[key]`` and its row count."""
     parts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(names[key]).alias("table"), "rows")
-        for key, df in tables.items()
+        for key, df in frames
     ]
     out = parts[0]
     for p in parts[1:]:

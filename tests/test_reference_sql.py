@@ -2,39 +2,29 @@
 
 import pytest
 
-from refundlens.plans import features as feature_jobs
+from refundlens.plans import features, io, reports, scoring
 from refundlens.plans.reference_sql import names, reference_sql
 from tests.conftest import assert_same_rows, run_duck
 
-JOBS = {
-    "order_facts": feature_jobs.order_facts,
-    "price_threshold": feature_jobs.price_threshold,
-    "customer_activity": feature_jobs.customer_activity,
-    "return_timing_features": feature_jobs.return_timing_features,
-    "expensive_return_rate": feature_jobs.expensive_return_rate,
-    "rejection_rate": feature_jobs.rejection_rate,
-    "suspicious_reason_rate": feature_jobs.suspicious_reason_rate,
-    "customer_features": feature_jobs.customer_features,
-    "product_return_stats": feature_jobs.product_return_stats,
-    "product_order_counts": feature_jobs.product_order_counts,
-    "product_stats": feature_jobs.product_stats,
-    "product_exposure": feature_jobs.product_exposure,
-    "engineer_features": feature_jobs.engineer_features,
-    "days_to_return_fallback": feature_jobs.days_to_return_fallback,
-    "category_base_rate": feature_jobs.category_base_rate,
-    "top_return_rate_customers": feature_jobs.top_return_rate_customers,
-}
+MODULES = (io, scoring, reports, features)
+
+
+def job(name):
+    for m in MODULES:
+        fn = getattr(m, name, None)
+        if callable(fn):
+            return fn
+    raise LookupError(name)
 
 
 def test_every_reference_sql_has_a_job():
-    assert set(names()) <= set(JOBS), set(names()) - set(JOBS)
+    for name in names():
+        job(name)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("name", names())
 def test_job_matches_reference_sql(spark, sf001, name):
-    if name not in names():
-        pytest.skip("no reference SQL")
-    df = JOBS[name](spark, sf001)
+    df = job(name)(spark, sf001)
     cols, expected = run_duck(reference_sql(name), sf001)
     assert df.columns == cols
     assert_same_rows(df.collect(), expected, cols)
