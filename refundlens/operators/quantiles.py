@@ -12,7 +12,9 @@ it by distributed selection:
 The ranked slice holds about ``6 / accuracy`` of a group's distinct values,
 so memory per task stays bounded as the data grows, and values are
 pre-counted (value, multiplicity) so a value repeated in a third of all rows
-is one row.
+is one row.  When every group has at most ``SMALL_GROUP_VALUES`` values (one
+cheap count decides), Spark's exact ``percentile`` aggregate does the same in
+one pass with a buffer bounded by that size.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ from refundlens.operators.joins import lookup_join
 
 DEFAULT_ACCURACY = 10_000
 
+# Groups up to this many values use Spark's exact ``percentile`` aggregate,
+# whose buffer holds the group's distinct values: bounded by this size.
+SMALL_GROUP_VALUES = 1_000_000
+
 
 def _prob_col(i: int) -> str:
     return f"_p{i}"
@@ -39,6 +45,7 @@ def exact_percentiles(
     accuracy: int = DEFAULT_ACCURACY,
     names: Sequence[str] | None = None,
     groups_bounded: bool = False,
+    small_group_values: int = SMALL_GROUP_VALUES,
 ) -> DataFrame:
     """Per group of ``by``: n and the percentiles ``probs`` of non-null ``value``.
 
@@ -56,15 +63,25 @@ def exact_percentiles(
     names = list(names) if names is not None else [_prob_col(i) for i in range(len(probs))]
     eps = 3.0 / accuracy
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    counted = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    largest = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is None or largest <= small_group_values:
+        small_out = vals.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), *[F.percentile("_v", float(p)).alias(names[i]) for i, p in enumerate(probs)]
+        )
+        return small_out.drop("_g") if global_only else small_out
+    # Distinct values with multiplicities feed the sketch, the check and the
+    # ranking, so they are computed once and kept.
+    counted = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).persist()
 
     bounds = []
     for p in probs:
         bounds += [max(0.0, p - eps), min(1.0, p + eps)]
+    # The sketch reads every value (not the distinct ones) so its rank
+    # guarantee holds with repeated values.
     sketch = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", bounds, accuracy).alias("_b"),
-    )
+    ).persist()
     brackets = sketch.select(
         *keys,
         "_n",

@@ -139,7 +139,8 @@ def dataset_summary(t: ShopTables) -> DataFrame:
 
 def _fraud_type_rates(activity: DataFrame, customers: DataFrame) -> DataFrame:
     typed = labels(customers).where(F.col("is_fraudster") & F.col("fraud_type").isNotNull())
-    return activity.select("customer_id", "return_rate").join(typed, "customer_id", "inner")
+    # One row per labelled ordering customer; read by several stages below.
+    return activity.select("customer_id", "return_rate").join(typed, "customer_id", "inner").persist()
 
 
 def _box(values: DataFrame, quartiles: DataFrame) -> DataFrame:

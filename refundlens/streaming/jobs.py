@@ -13,11 +13,11 @@ watermark drops them, because every result is an exact total.
   that folder if the batch is retried; the current table is the latest row
   per key (``latest``).
 * Customer features need each order's customer before its returns can be
-  credited, and returns may arrive first.  A per-order state
-  (``applyInPandasWithState``) holds the order row and its return totals and
-  emits the change of the order's contribution to its customer; a second
-  query sums those changes per customer.  The two queries are chained
-  through an exactly-once file sink.
+  credited, and returns may arrive first.  A stream-stream inner join keeps
+  both sides in state and emits every (order row, return row) match once,
+  whichever arrives first; with order rows and deduplicated order ids these
+  give additive changes, which a second query sums per customer.  The two
+  queries are chained through an exactly-once file sink.
 * Alerts are an append-only stream-static join written to a file sink.
 
 Jobs run with ``trigger(availableNow=True)``: they consume what has landed
@@ -28,22 +28,18 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from refundlens.functions import exprs as X
 from refundlens.operators import features as feat
 from refundlens.operators.joins import is_bounded
 from refundlens.plans.scoring import scored_table
-from refundlens.session import ship_package
 from refundlens.sources import schemas
 from refundlens.sources.storage import input_fingerprint, shared_dir
-from refundlens.sources.tables import MKT_FILES, SHOP_FILES, load_shop_tables, table_path
+from refundlens.sources.tables import MKT_FILES, SHOP_FILES, load_shop_tables
 
 BROADCAST_ROWS = 500_000
 
@@ -200,124 +196,86 @@ SUMS = (
     ("late_n", "long"), ("expensive_n", "long"), ("rejected_n", "long"), ("suspicious_n", "long"),
 )
 
-RETURN_PARTS = ("r_rows", "r_ret", "r_refund", "r_days_sum", "r_days_n", "r_quick", "r_late",
-                "r_rejected", "r_suspicious")
-
-EVENT_SCHEMA = T.StructType(
-    [T.StructField("order_id", T.StringType()), T.StructField("w", T.LongType()),
-     T.StructField("customer_id", T.StringType()), T.StructField("category", T.StringType()),
-     T.StructField("total_amount", T.DoubleType()), T.StructField("expensive", T.BooleanType())]
-    + [T.StructField(c, T.DoubleType() if c in ("r_refund", "r_days_sum") else T.LongType()) for c in RETURN_PARTS]
+CHANGE_SCHEMA = T.StructType(
+    [T.StructField("customer_id", T.StringType()), T.StructField("category", T.StringType())]
+    + [T.StructField(n, T.LongType() if t == "long" else T.DoubleType()) for n, t in SUMS]
 )
 
-ORDER_STATE = ("w long, customer_id string, category string, total_amount double, expensive boolean, "
-               + ", ".join(f"{c} {'double' if c in ('r_refund', 'r_days_sum') else 'long'}" for c in RETURN_PARTS))
-
-DELTA_SCHEMA = T.StructType(
-    [T.StructField("customer_id", T.StringType()), T.StructField("category", T.StringType())]
+SUM_SCHEMA = T.StructType(
+    [T.StructField("customer_id", T.StringType())]
     + [T.StructField(n, T.LongType() if t == "long" else T.DoubleType()) for n, t in SUMS]
+    + [T.StructField("returned_categories", T.LongType())]
 )
 
 
-def _contribution(s: dict) -> dict:
-    """An order's share of its customer's sums; zero until the order row has arrived."""
-    w = s["w"]
-    if w == 0:
-        return {n: 0 for n, _ in SUMS}
-    fan = w * max(s["r_rows"], 1)
-    has_amount = s["total_amount"] is not None and not (isinstance(s["total_amount"], float)
-                                                        and np.isnan(s["total_amount"]))
-    return {
-        "total_orders": 1,
-        "total_returns": w * s["r_ret"],
-        "spent_sum": s["total_amount"] * fan if has_amount else 0.0,
-        "spent_n": fan if has_amount else 0,
-        "refund_sum": w * s["r_refund"],
-        "days_sum": w * s["r_days_sum"],
-        "days_n": w * s["r_days_n"],
-        "quick_n": w * s["r_quick"],
-        "late_n": w * s["r_late"],
-        "expensive_n": w * s["r_ret"] if s["expensive"] else 0,
-        "rejected_n": w * s["r_rejected"],
-        "suspicious_n": w * s["r_suspicious"],
-    }
-
-
-def _none_if_nan(v):
-    return None if v is None or (isinstance(v, float) and np.isnan(v)) else v
-
-
-def order_state_update(key, batches, state):
-    """Fold one order's new rows and returns into its state; emit the contribution change."""
-    names = ["w", "customer_id", "category", "total_amount", "expensive", *RETURN_PARTS]
-    if state.exists:
-        s = dict(zip(names, state.get))
-    else:
-        s = {"w": 0, "customer_id": None, "category": None, "total_amount": None, "expensive": False,
-             **{c: 0.0 if c in ("r_refund", "r_days_sum") else 0 for c in RETURN_PARTS}}
-    before = _contribution(s)
-    for pdf in batches:
-        orders = pdf[pdf["w"] > 0]
-        if len(orders):
-            first = orders.iloc[0]
-            s["w"] += int(orders["w"].sum())
-            s["customer_id"] = first["customer_id"]
-            s["category"] = _none_if_nan(first["category"])
-            s["total_amount"] = _none_if_nan(first["total_amount"])
-            s["expensive"] = bool(first["expensive"]) if _none_if_nan(first["expensive"]) is not None else False
-        for c in RETURN_PARTS:
-            total = pdf[c].sum()
-            s[c] += float(total) if c in ("r_refund", "r_days_sum") else int(total)
-    state.update(tuple(s[n] for n in names))
-    if s["w"] == 0:
-        return
-    after = _contribution(s)
-    row = {"customer_id": [s["customer_id"]], "category": [s["category"]]}
+def _changes(customer: str, category=None, **values) -> list:
+    """Columns of one change row in CHANGE_SCHEMA order; unnamed sums are 0."""
+    cols = [F.col(customer).alias("customer_id"),
+            (F.col(category) if category else F.lit(None).cast("string")).alias("category")]
     for n, t in SUMS:
-        d = after[n] - before[n]
-        row[n] = [float(d) if t == "double" else int(d)]
-    yield pd.DataFrame(row)
-
-
-def _order_events(spark: SparkSession, source_dir: str, t, p: feat.FeatureParams,
-                  max_files_per_trigger: int | None) -> DataFrame:
+        v = values.get(n)
+        zero = F.lit(0.0) if t == "double" else F.lit(0).cast("long")
+        cols.append((v if v is not None else zero).cast(t).alias(n))
+    return cols
+
+
+def _feature_changes(spark: SparkSession, source_dir: str, t, p: feat.FeatureParams,
+                     max_files_per_trigger: int | None) -> DataFrame:
+    """Additive changes to customer sums, from orders, returns and their matches.
+
+    Every sum over the fact table J is either a sum over order rows or a sum
+    over (order row, matching return row) pairs, which a stream-stream
+    inner join emits exactly once whichever side arrives first.  The only
+    non-linear piece, an order's spend counted once more per extra return,
+    is spend over pairs minus spend over (order row, first return) matches.
+    Distinct orders come from deduplicating order ids.
+    """
     threshold = feat.price_threshold_value(t.products, p.expensive_quantile, p.quantile_accuracy)
     products = _static_side(t.products.select("product_id", "category", "price"))
     orders = file_stream(spark, source_dir, SHOP_FILES["orders"], schemas.ORDERS, max_files_per_trigger)
     returns = file_stream(spark, source_dir, SHOP_FILES["returns"], schemas.RETURNS, max_files_per_trigger)
-    o = orders.select("order_id", "customer_id", "product_id", "total_amount").join(products, "product_id", "left")
-    zero_long = F.lit(0).cast("long")
-    order_events = o.select(
-        "order_id", F.lit(1).cast("long").alias("w"), "customer_id", "category", "total_amount",
+
+    enriched = orders.select("order_id", "customer_id", "product_id", "total_amount").join(
+        products, "product_id", "left"
+    ).select(
+        "order_id", "customer_id", "category", "total_amount",
         F.coalesce(F.col("price") >= F.lit(threshold).cast("double"), F.lit(False)).alias("expensive"),
-        *[(F.lit(0.0) if c in ("r_refund", "r_days_sum") else zero_long).alias(c) for c in RETURN_PARTS],
     )
+    amount = F.coalesce(F.col("total_amount"), F.lit(0.0))
+    amount_n = F.col("total_amount").isNotNull().cast("long")
+
+    order_rows = enriched.select(*_changes("customer_id", "category", spent_sum=amount, spent_n=amount_n))
+    distinct_orders = orders.select("order_id", "customer_id").dropDuplicates(["order_id"]).select(
+        *_changes("customer_id", total_orders=F.lit(1))
+    )
+
     has_id = F.col("return_id").isNotNull()
     days = F.col("days_to_return")
-    with_days = has_id & days.isNotNull()
-    return_events = returns.select(
-        "order_id", zero_long.alias("w"), F.lit(None).cast("string").alias("customer_id"),
-        F.lit(None).cast("string").alias("category"), F.lit(None).cast("double").alias("total_amount"),
-        F.lit(None).cast("boolean").alias("expensive"),
-        F.lit(1).cast("long").alias("r_rows"),
-        has_id.cast("long").alias("r_ret"),
-        F.coalesce(F.col("refund_amount"), F.lit(0.0)).alias("r_refund"),
-        F.when(with_days, days).otherwise(F.lit(0.0)).alias("r_days_sum"),
-        with_days.cast("long").alias("r_days_n"),
-        F.coalesce(has_id & (days <= F.lit(p.quick_days)), F.lit(False)).cast("long").alias("r_quick"),
-        F.coalesce(has_id & (days >= F.lit(p.late_days)), F.lit(False)).cast("long").alias("r_late"),
-        F.coalesce(F.col("return_status") == F.lit(p.rejected_status), F.lit(False)).cast("long").alias("r_rejected"),
-        F.coalesce(F.col("return_reason").isin(*p.suspicious_reasons), F.lit(False)).cast("long").alias(
-            "r_suspicious"),
+    parts = returns.select(
+        "order_id",
+        has_id.cast("long").alias("_ret"),
+        F.coalesce(F.col("refund_amount"), F.lit(0.0)).alias("_refund"),
+        F.when(has_id & days.isNotNull(), days).otherwise(F.lit(0.0)).alias("_days"),
+        (has_id & days.isNotNull()).cast("long").alias("_days_n"),
+        F.coalesce(has_id & (days <= F.lit(p.quick_days)), F.lit(False)).cast("long").alias("_quick"),
+        F.coalesce(has_id & (days >= F.lit(p.late_days)), F.lit(False)).cast("long").alias("_late"),
+        F.coalesce(F.col("return_status") == F.lit(p.rejected_status), F.lit(False)).cast("long").alias("_rej"),
+        F.coalesce(F.col("return_reason").isin(*p.suspicious_reasons), F.lit(False)).cast("long").alias("_sus"),
     )
-    return order_events.unionByName(return_events)
-
-
-SUM_SCHEMA = T.StructType(
-    [T.StructField("customer_id", T.StringType())]
-    + [T.StructField(n, T.LongType() if t == "long" else T.DoubleType()) for n, t in SUMS]
-    + [T.StructField("returned_categories", T.LongType())]
-)
+    pairs = enriched.join(parts, "order_id", "inner").select(
+        *_changes(
+            "customer_id",
+            total_returns=F.col("_ret"), spent_sum=amount, spent_n=amount_n, refund_sum=F.col("_refund"),
+            days_sum=F.col("_days"), days_n=F.col("_days_n"), quick_n=F.col("_quick"), late_n=F.col("_late"),
+            expensive_n=F.col("_ret") * F.col("expensive").cast("long"), rejected_n=F.col("_rej"),
+            suspicious_n=F.col("_sus"),
+        )
+    )
+    first_return = returns.select("order_id").dropDuplicates(["order_id"])
+    once_more = enriched.join(first_return, "order_id", "inner").select(
+        *_changes("customer_id", spent_sum=-amount, spent_n=-amount_n)
+    )
+    return order_rows.unionByName(distinct_orders).unionByName(pairs).unionByName(once_more)
 
 
 def stream_customer_features_to(spark: SparkSession, source_dir: str, root: str, t=None,
@@ -325,20 +283,19 @@ def stream_customer_features_to(spark: SparkSession, source_dir: str, root: str,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the thirteen customer features current as orders and returns stream in.
 
+    Two chained queries: the first turns arriving rows into additive changes
+    (append-only, exactly-once file sink), the second keeps the per-customer
+    sums in the state store and logs updated customers per micro-batch.
     ``t`` supplies the static catalogue (default: the shop tables of
-    ``source_dir``).  The returns stream must carry days_to_return.
+    ``source_dir``); the returns stream must carry days_to_return.
     """
-    ship_package(spark)
     t = t or load_shop_tables(spark, source_dir)
-    events = _order_events(spark, source_dir, t, p, max_files_per_trigger)
-    deltas = events.groupBy("order_id").applyInPandasWithState(
-        order_state_update, DELTA_SCHEMA, ORDER_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    _await(deltas.writeStream.format("parquet").option("path", f"{root}/order_deltas").outputMode("append"),
-           f"{root}/checkpoint_orders")
+    changes = _feature_changes(spark, source_dir, t, p, max_files_per_trigger)
+    _await(changes.writeStream.format("parquet").option("path", f"{root}/changes").outputMode("append"),
+           f"{root}/checkpoint_changes")
 
-    changes = spark.readStream.schema(DELTA_SCHEMA).parquet(f"{root}/order_deltas")
-    per_customer = changes.groupBy("customer_id").agg(
+    arrived = spark.readStream.schema(CHANGE_SCHEMA).parquet(f"{root}/changes")
+    per_customer = arrived.groupBy("customer_id").agg(
         *[F.sum(n).alias(n) for n, _ in SUMS],
         F.size(F.collect_set("category")).cast("long").alias("returned_categories"),
     )
@@ -359,5 +316,4 @@ __all__ = [
     "stream_return_signals",
     "stream_monthly_return_trend",
     "stream_flag_incoming_returns",
-    "table_path",
 ]
