@@ -20,6 +20,10 @@ from refundlens.sources import schemas
 # Text that spreadsheet exports use for a missing value in a typed column.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "None", "none", "null", "NULL")
 
+# CSV reads map a quoted empty field to this marker (an unquoted empty field
+# is null) and then back to "", so empty strings and nulls stay distinct.
+EMPTY_MARKER = "\u0000"
+
 SHOP_FILES = {
     "customers": "shop_customers",
     "products": "shop_products",
@@ -114,15 +118,19 @@ def read_frame(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     if fmt == "csv":
         # No schema: header names bind columns, values arrive as text and
         # are cast by name in ``conform``.
-        return (
+        raw = (
             spark.read.option("header", True)
             .option("multiLine", True)
             .option("escape", '"')
             .option("encoding", "UTF-8")
+            .option("emptyValue", EMPTY_MARKER)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
+        return raw.select(
+            *[F.when(F.col(c) == F.lit(EMPTY_MARKER), F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns]
+        )
     raise ValueError(f"unsupported format {fmt!r}")
 
 
