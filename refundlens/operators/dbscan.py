@@ -9,8 +9,8 @@ first collapsed into one weighted point; ``grid_dims`` well-spread
 dimensions are cut into cells of width ``eps`` and one side is replicated to
 the 3^k adjacent cells.  Projection never increases distance, so no pair
 within ``eps`` is lost, and the exact distance over all dimensions is then a
-plain arithmetic filter inside generated code.  The border pass joins only
-non-core points against core points.
+plain arithmetic filter inside generated code.  The pairs within ``eps`` are
+kept once and give both the neighbour counts and the border points.
 
 Clusters link core rows within ``eps`` of each other; their components are
 found by iterated min-label propagation over the core-core edges, cutting
@@ -27,12 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from refundlens.operators.sampling import exact_sample
-from refundlens.session import ship_package
+from refundlens.session import materialize, parallelism, ship_package
 
 DEFAULT_EPS = 0.5
 DEFAULT_MIN_SAMPLES = 5
 DEFAULT_GRID_DIMS = 4
 
+# A grid cell holding more points than this is split over several tasks.
+HOT_CELL_POINTS = 2_000
+
 
 def _vid(cols: Sequence[str]) -> list[Column]:
     """Two independent hashes of a vector: its identity in the neighbour search."""
@@ -40,10 +43,15 @@ def _vid(cols: Sequence[str]) -> list[Column]:
 
 
 def collapse(points: DataFrame, cols: Sequence[str], id_col: str = "customer_id") -> DataFrame:
-    """One weighted row per distinct vector: _vid, _vid2, _w, min id and the values."""
-    return points.groupBy(*cols).agg(
+    """One weighted row per distinct vector: _vid, _vid2, _w, min id and the values.
+
+    The result is spread over the session's task slots: every later stage
+    multiplies it (neighbour cells, candidate pairs).
+    """
+    vectors = points.groupBy(*cols).agg(
         F.count(F.lit(1)).alias("_w"), F.min(id_col).alias("_min_id")
     ).select(*_vid(cols), "_w", "_min_id", *cols)
+    return vectors.repartition(parallelism(points.sparkSession), "_vid")
 
 
 def grid_dimensions(vectors: DataFrame, cols: Sequence[str], eps: float, k: int) -> list[str]:
@@ -59,12 +67,40 @@ def _cells(dims: Sequence[str], eps: float) -> list[Column]:
     return [F.floor(F.col(c) / F.lit(eps)).cast("long").alias(f"_c{i}") for i, c in enumerate(dims)]
 
 
-def _with_neighbour_cells(df: DataFrame, dims: Sequence[str], eps: float) -> DataFrame:
-    """Replicate each row to the 3^k cells adjacent to its own (itself included)."""
+def _with_neighbour_cells(df: DataFrame, dims: Sequence[str], eps: float, half: bool = False) -> DataFrame:
+    """Replicate each row to the 3^k cells adjacent to its own (itself included).
+
+    With ``half`` only offsets that are zero or lexicographically positive are
+    kept, so each pair of points in different cells meets once.
+    """
+    positive = F.lit(False)
+    for i, c in enumerate(dims):
+        df = df.withColumn(f"_o{i}", F.explode(F.sequence(F.lit(-1), F.lit(1))))
+    if half and dims:
+        # First non-zero offset positive, or all offsets zero.
+        positive = F.lit(True)
+        for i in reversed(range(len(dims))):
+            o = F.col(f"_o{i}")
+            positive = (o > 0) | ((o == 0) & positive)
+        df = df.where(positive)
     for i, c in enumerate(dims):
-        base = F.floor(F.col(c) / F.lit(eps)).cast("long")
-        df = df.withColumn(f"_c{i}", F.explode(F.sequence(base - 1, base + 1)))
-    return df
+        df = df.withColumn(f"_c{i}", F.floor(F.col(c) / F.lit(eps)).cast("long") + F.col(f"_o{i}"))
+    return df.drop(*[f"_o{i}" for i in range(len(dims))])
+
+
+def _squared_distance(cols: Sequence[str]) -> Column:
+    """Squared distance between the vectors held in the structs ``_va`` and ``_vb``.
+
+    The vectors travel as one struct per side, so the optimiser reasons
+    about two columns instead of 2 x 15 (inferring constraints over the
+    separate columns grows combinatorially), while field access and the
+    arithmetic still compile to generated code.
+    """
+    d2 = None
+    for c in cols:
+        diff = F.col("_va")[c] - F.col("_vb")[c]
+        d2 = diff * diff if d2 is None else d2 + diff * diff
+    return d2
 
 
 def neighbour_pairs(left: DataFrame, right: DataFrame, cols: Sequence[str], dims: Sequence[str],
@@ -75,44 +111,100 @@ def neighbour_pairs(left: DataFrame, right: DataFrame, cols: Sequence[str], dims
     the right one and the squared distance _d2.
     """
     cell_keys = [f"_c{i}" for i in range(len(dims))]
-    a = left.select("_vid", "_vid2", *cols, *_cells(dims, eps))
+    a = left.select("_vid", "_vid2", F.struct(*cols).alias("_va"), *_cells(dims, eps))
     b = right.select(
         F.col("_vid").alias("b_vid"), F.col("_vid2").alias("b_vid2"), F.col("_w").alias("b_w"),
-        F.col("_min_id").alias("b_min_id"), *[F.col(c).alias(f"b_{c}") for c in cols], *dims,
+        F.col("_min_id").alias("b_min_id"), F.struct(*cols).alias("_vb"), *dims,
     )
     b = _with_neighbour_cells(b, dims, eps).drop(*dims)
     if dims:
-        joined = a.join(b, cell_keys, "inner")
+        slots = parallelism(left.sparkSession)
+        joined = a.repartition(slots, *cell_keys).join(b.repartition(slots, *cell_keys), cell_keys, "inner")
     else:
         joined = a.withColumn("_k", F.lit(0)).join(b.withColumn("_k", F.lit(0)), "_k", "inner")
-    d2 = None
-    for c in cols:
-        diff = F.col(c) - F.col(f"b_{c}")
-        d2 = diff * diff if d2 is None else d2 + diff * diff
+    d2 = _squared_distance(cols)
     close = joined.where(d2 <= F.lit(eps * eps))
     return close.select("_vid", "_vid2", "b_vid", "b_vid2", "b_w", "b_min_id", d2.alias("_d2"))
 
 
+def self_pairs(vectors: DataFrame, cols: Sequence[str], dims: Sequence[str], eps: float,
+               hot_cell_points: int = HOT_CELL_POINTS) -> DataFrame:
+    """Ordered pairs (a, b) of vectors within eps, itself included: (_vid, _vid2, b_vid, b_vid2, b_w).
+
+    Each pair of points in different cells is found once through the half
+    neighbourhood and then mirrored, which halves the candidate pairs.  A
+    dense cell (more than ``hot_cell_points`` points) is salted: its points
+    are spread over ceil(n / hot_cell_points) buckets and the neighbouring
+    points are copied to every bucket, so no single task compares a dense
+    region with itself.  The hot-cell list has at most N / hot_cell_points
+    rows and is broadcast.
+    """
+    cell_keys = [f"_c{i}" for i in range(len(dims))]
+    a = vectors.select("_vid", "_vid2", "_w", F.struct(*cols).alias("_va"), *_cells(dims, eps))
+    b = vectors.select(
+        F.col("_vid").alias("b_vid"), F.col("_vid2").alias("b_vid2"), F.col("_w").alias("b_w"),
+        F.struct(*cols).alias("_vb"), *dims,
+    )
+    b = _with_neighbour_cells(b, dims, eps, half=True)
+    b = b.select("*", *[F.floor(F.col(c) / F.lit(eps)).cast("long").alias(f"_own{i}") for i, c in enumerate(dims)])
+    b = b.drop(*dims)
+    if not dims:
+        a = a.withColumn("_c0", F.lit(0).cast("long"))
+        b = b.withColumn("_c0", F.lit(0).cast("long")).withColumn("_own0", F.lit(0).cast("long"))
+        cell_keys = ["_c0"]
+    hot = (
+        a.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > F.lit(hot_cell_points))
+        .select(*cell_keys, F.ceil(F.col("_n") / F.lit(hot_cell_points)).cast("int").alias("_s"))
+    )
+    hot_b = F.broadcast(hot)
+    a = a.join(hot_b, cell_keys, "left").withColumn(
+        "_salt", F.when(F.col("_s").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("_vid", "_vid2"), F.col("_s")))
+    ).drop("_s")
+    b = b.join(hot_b, cell_keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_s"), F.lit(1)) - 1))
+    ).drop("_s")
+    slots = parallelism(vectors.sparkSession)
+    keys = cell_keys + ["_salt"]
+    joined = a.repartition(slots, *keys).join(b.repartition(slots, *keys), keys, "inner")
+    same_cell = F.lit(True)
+    for i in range(len(cell_keys)):
+        same_cell = same_cell & (F.col(f"_c{i}") == F.col(f"_own{i}"))
+    close = joined.where(_squared_distance(cols) <= F.lit(eps * eps)).select(
+        "_vid", "_vid2", "_w", "b_vid", "b_vid2", "b_w", same_cell.alias("_same")
+    )
+    mirrored = close.where(~F.col("_same")).select(
+        F.col("b_vid").alias("_vid"), F.col("b_vid2").alias("_vid2"), F.col("b_w").alias("_w"),
+        F.col("_vid").alias("b_vid"), F.col("_vid2").alias("b_vid2"), F.col("_w").alias("b_w"),
+        F.col("_same"),
+    )
+    return close.unionByName(mirrored).select("_vid", "_vid2", "b_vid", "b_vid2", "b_w")
+
+
 def classify_vectors(vectors: DataFrame, cols: Sequence[str], eps: float = DEFAULT_EPS,
                      min_samples: int = DEFAULT_MIN_SAMPLES, grid_dims: int = DEFAULT_GRID_DIMS,
                      dims: Sequence[str] | None = None) -> DataFrame:
-    """Point type of each collapsed vector: (_vid, _vid2, point_type)."""
+    """Point type of each collapsed vector: (_vid, _vid2, point_type).
+
+    The neighbour pairs (only pairs within eps survive the distance filter)
+    are kept and read twice: once for the weighted neighbour counts, once to
+    find non-core points with a core neighbour.
+    """
     dims = grid_dimensions(vectors, cols, eps, grid_dims) if dims is None else list(dims)
-    pairs = neighbour_pairs(vectors, vectors, cols, dims, eps)
+    pairs = materialize(self_pairs(vectors, cols, dims, eps))
     counts = pairs.groupBy("_vid", "_vid2").agg(F.sum("b_w").alias("_nb"))
-    flagged = vectors.join(counts, ["_vid", "_vid2"], "left").select(
-        "*", (F.coalesce(F.col("_nb"), F.lit(0)) >= F.lit(min_samples)).alias("_core")
-    ).persist()
-    core = flagged.where("_core")
-    non_core = flagged.where(~F.col("_core"))
+    flagged = vectors.select("_vid", "_vid2").join(counts, ["_vid", "_vid2"], "left").select(
+        "_vid", "_vid2", (F.coalesce(F.col("_nb"), F.lit(0)) >= F.lit(min_samples)).alias("_core")
+    )
+    core_ids = flagged.where("_core").select(F.col("_vid").alias("b_vid"), F.col("_vid2").alias("b_vid2"))
     near_core = (
-        neighbour_pairs(non_core, core, cols, dims, eps).select("_vid", "_vid2").distinct()
-        .withColumn("_border", F.lit(True))
+        pairs.join(core_ids, ["b_vid", "b_vid2"], "left_semi").select("_vid", "_vid2").distinct()
+        .withColumn("_near_core", F.lit(True))
     )
     typed = flagged.join(near_core, ["_vid", "_vid2"], "left")
     point_type = (
         F.when(F.col("_core"), F.lit("core"))
-        .when(F.col("_border").isNotNull(), F.lit("border"))
+        .when(F.col("_near_core").isNotNull(), F.lit("border"))
         .otherwise(F.lit("noise"))
     )
     return typed.select("_vid", "_vid2", point_type.alias("point_type"))
@@ -122,7 +214,7 @@ def point_types(points: DataFrame, cols: Sequence[str], id_col: str = "customer_
                 eps: float = DEFAULT_EPS, min_samples: int = DEFAULT_MIN_SAMPLES,
                 grid_dims: int = DEFAULT_GRID_DIMS) -> DataFrame:
     """(id, point_type, dbscan_anomaly) for every row of ``points``; noise is the anomaly."""
-    vectors = collapse(points, cols, id_col).persist()
+    vectors = materialize(collapse(points, cols, id_col))
     types = classify_vectors(vectors, cols, eps, min_samples, grid_dims)
     keyed = points.select(id_col, *_vid(cols))
     out = keyed.join(types, ["_vid", "_vid2"], "inner")
@@ -131,7 +223,7 @@ def point_types(points: DataFrame, cols: Sequence[str], id_col: str = "customer_
 
 def clusters(points: DataFrame, cols: Sequence[str], id_col: str = "customer_id",
              eps: float = DEFAULT_EPS, min_samples: int = DEFAULT_MIN_SAMPLES,
-             grid_dims: int = DEFAULT_GRID_DIMS, checkpoint_every: int = 4) -> DataFrame:
+             grid_dims: int = DEFAULT_GRID_DIMS) -> DataFrame:
     """(id, point_type, cluster_id, cluster_size) with DBSCAN cluster labels.
 
     cluster_id of a core row is the smallest id among its cluster's core
@@ -139,22 +231,19 @@ def clusters(points: DataFrame, cols: Sequence[str], id_col: str = "customer_id"
     the smaller cluster_id); noise has none.  cluster_size counts the core
     and border rows of the cluster.
     """
-    vectors = collapse(points, cols, id_col).persist()
+    vectors = materialize(collapse(points, cols, id_col))
     dims = grid_dimensions(vectors, cols, eps, grid_dims)
     types = classify_vectors(vectors, cols, eps, min_samples, grid_dims, dims=dims)
-    typed = vectors.join(types, ["_vid", "_vid2"], "inner").persist()
+    typed = materialize(vectors.join(types, ["_vid", "_vid2"], "inner"))
     core = typed.where(F.col("point_type") == "core")
 
     # Core-core links, both directions present because the join is symmetric.
     edges = neighbour_pairs(core, core, cols, dims, eps).where(
         (F.col("_vid") != F.col("b_vid")) | (F.col("_vid2") != F.col("b_vid2"))
-    ).select("_vid", "_vid2", "b_vid", "b_vid2").persist()
-    labels = core.select("_vid", "_vid2", F.col("_min_id").alias("_label"))
-    can_checkpoint = points.sparkSession.sparkContext.getCheckpointDir() is not None
-    previous = None
-    i = 0
+    ).select("_vid", "_vid2", "b_vid", "b_vid2")
+    edges = materialize(edges)
+    labels = materialize(core.select("_vid", "_vid2", F.col("_min_id").alias("_label")))
     while True:
-        i += 1
         incoming = edges.join(labels, ["_vid", "_vid2"], "inner").select(
             F.col("b_vid").alias("_vid"), F.col("b_vid2").alias("_vid2"), F.col("_label").alias("_in")
         )
@@ -163,14 +252,9 @@ def clusters(points: DataFrame, cols: Sequence[str], id_col: str = "customer_id"
             "_vid", "_vid2", F.least(F.col("_label"), F.coalesce(F.col("_in"), F.col("_label"))).alias("_label"),
             F.coalesce(F.col("_in") < F.col("_label"), F.lit(False)).alias("_changed"),
         )
-        if can_checkpoint and i % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.persist()
+        # Each round is checkpointed: lineage and plans stay one round deep.
+        updated = materialize(updated)
         changed = updated.where("_changed").limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
         labels = updated.select("_vid", "_vid2", "_label")
         if changed == 0:
             break
@@ -229,7 +313,7 @@ def labelled_sample(points: DataFrame, cols: Sequence[str], id_col: str = "custo
                     min_samples: int = DEFAULT_MIN_SAMPLES, seed: int = 42,
                     grid_dims: int = DEFAULT_GRID_DIMS, total: int | None = None) -> DataFrame:
     """The exact sample of at most ``sample_size`` rows with its own noise flags."""
-    sample = exact_sample(points.select(id_col, *cols), sample_size, seed, id_col, total=total).persist()
+    sample = materialize(exact_sample(points.select(id_col, *cols), sample_size, seed, id_col, total=total))
     types = point_types(sample, cols, id_col, eps, min_samples, grid_dims)
     return sample.join(types, id_col, "inner").select(id_col, *cols, "dbscan_anomaly")
 
@@ -270,6 +354,6 @@ def sampled_noise(points: DataFrame, cols: Sequence[str], id_col: str = "custome
         return point_types(points, cols, id_col, eps, min_samples, grid_dims).select(id_col, "dbscan_anomaly")
     labelled = labelled_sample(points, cols, id_col, sample_size, eps, min_samples, seed, grid_dims, total)
     sample_b = points.sparkSession.sparkContext.broadcast(sample_arrays(labelled, cols, id_col))
-    base = points.select(id_col, *cols)
+    base = points.select(id_col, *cols).repartition(parallelism(points.sparkSession))
     schema = T.StructType(base.schema.fields + [T.StructField("dbscan_anomaly", T.BooleanType())])
     return base.mapInPandas(nearest_labeller(sample_b, cols), schema).select(id_col, "dbscan_anomaly")

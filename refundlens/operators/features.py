@@ -28,6 +28,7 @@ from refundlens.functions import exprs as X
 from refundlens.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, is_bounded, lookup_join
 from refundlens.operators.quantiles import DEFAULT_ACCURACY, exact_percentiles
 from refundlens.sources.tables import ShopTables
+from refundlens.session import materialize
 
 ACTIVITY_COLUMNS = (
     "total_orders",
@@ -278,14 +279,14 @@ def _product_lookup(t: ShopTables, p: FeatureParams) -> tuple[DataFrame, bool, D
     """Per ordered product: category, price, return rate and mean refund.
 
     Returns (lookup, broadcastable, hot product keys).  The lookup is
-    persisted because its size is checked before it is joined.
+    materialised because its size is checked before it is joined.
     """
     stats = product_stats(t.orders, t.returns)
     catalogue = t.products.select("product_id", "category", "price")
     lookup = stats.join(catalogue, "product_id", "left").select(
         "product_id", "category", "price", "product_return_rate", "avg_refund"
     )
-    lookup = lookup.persist()
+    lookup = materialize(lookup)
     small = is_bounded(lookup, p.max_broadcast_rows)
     hot = None
     if not small:

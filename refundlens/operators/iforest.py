@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from refundlens.functions.exprs import avg_path_length, uniform_key
 from refundlens.operators.quantiles import exact_percentiles
 from refundlens.operators.sampling import exact_sample
-from refundlens.session import ship_package
+from refundlens.session import materialize, parallelism, ship_package
 
 NODE_SCHEMA = T.StructType(
     [
@@ -107,7 +107,8 @@ def fit_forest(points: DataFrame, cols: Sequence[str], id_col: str = "customer_i
     w = Window.partitionBy("tree").orderBy("_k", id_col)
     samples = per_tree.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= psi)
     max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-    nodes = samples.select("tree", "_rank", *cols).groupBy("tree").applyInPandas(
+    slots = parallelism(points.sparkSession)
+    nodes = samples.select("tree", "_rank", *cols).repartition(slots, "tree").groupBy("tree").applyInPandas(
         _grower(cols, seed, max_depth), NODE_SCHEMA
     )
     return nodes, psi
@@ -175,7 +176,8 @@ def add_scores(points: DataFrame, cols: Sequence[str], id_col: str = "customer_i
     forest_b = spark.sparkContext.broadcast(forest)
     max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
     schema = T.StructType(points.schema.fields + [T.StructField("anomaly_score", T.DoubleType())])
-    return points.mapInPandas(forest_scorer(forest_b, psi, cols, max_depth), schema)
+    spread = points.repartition(parallelism(spark))
+    return spread.mapInPandas(forest_scorer(forest_b, psi, cols, max_depth), schema)
 
 
 def flag_top(scored: DataFrame, contamination: float = 0.1, score_col: str = "anomaly_score",
@@ -189,5 +191,5 @@ def flag_top(scored: DataFrame, contamination: float = 0.1, score_col: str = "an
 def isolation_forest(points: DataFrame, cols: Sequence[str], id_col: str = "customer_id", n_trees: int = 100,
                      max_samples: int = 256, contamination: float = 0.1, seed: int = 42) -> DataFrame:
     """(id, anomaly_score, isolation_anomaly) for every row of ``points``."""
-    scored = add_scores(points.select(id_col, *cols), cols, id_col, n_trees, max_samples, seed).persist()
+    scored = materialize(add_scores(points.select(id_col, *cols), cols, id_col, n_trees, max_samples, seed))
     return flag_top(scored, contamination).select(id_col, "anomaly_score", "isolation_anomaly")

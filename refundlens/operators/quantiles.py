@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refundlens.operators.joins import lookup_join
+from refundlens.session import materialize
 
 DEFAULT_ACCURACY = 10_000
 
@@ -71,7 +72,7 @@ def exact_percentiles(
         return small_out.drop("_g") if global_only else small_out
     # Distinct values with multiplicities feed the sketch, the check and the
     # ranking, so they are computed once and kept.
-    counted = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).persist()
+    counted = materialize(vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
 
     bounds = []
     for p in probs:
@@ -81,7 +82,8 @@ def exact_percentiles(
     sketch = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", bounds, accuracy).alias("_b"),
-    ).persist()
+    )
+    sketch = materialize(sketch)
     brackets = sketch.select(
         *keys,
         "_n",

@@ -19,6 +19,7 @@ from refundlens.operators.joins import lookup_join
 from refundlens.operators.quantiles import approx_percentiles, exact_percentiles
 from refundlens.operators.scoring import labels
 from refundlens.sources.tables import ShopTables
+from refundlens.session import materialize
 
 CORRELATION_COLUMNS = (
     "return_rate",
@@ -140,11 +141,11 @@ def dataset_summary(t: ShopTables) -> DataFrame:
 def _fraud_type_rates(activity: DataFrame, customers: DataFrame) -> DataFrame:
     typed = labels(customers).where(F.col("is_fraudster") & F.col("fraud_type").isNotNull())
     # One row per labelled ordering customer; read by several stages below.
-    return activity.select("customer_id", "return_rate").join(typed, "customer_id", "inner").persist()
+    return materialize(activity.select("customer_id", "return_rate").join(typed, "customer_id", "inner"))
 
 
 def _box(values: DataFrame, quartiles: DataFrame) -> DataFrame:
-    q = quartiles.persist()
+    q = materialize(quartiles)
     joined = lookup_join(values, q, "fraud_type", "inner")
     iqr = F.col("q3") - F.col("q1")
     lo_fence = F.col("q1") - 1.5 * iqr

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from refundlens.operators import dbscan, iforest
 from refundlens.operators.features import FEATURES
 from refundlens.operators.vectors import max_z_column, moments, scaled_names, with_scaled
-from refundlens.session import ship_package
+from refundlens.session import materialize, parallelism, ship_package
 
 FLAGS = ("isolation_anomaly", "dbscan_anomaly", "statistical_anomaly")
 
@@ -74,7 +74,8 @@ def detect(features: DataFrame, p: DetectorParams = DetectorParams(), id_col: st
         scaled.schema.fields
         + [T.StructField("anomaly_score", T.DoubleType()), T.StructField("dbscan_anomaly", T.BooleanType())]
     )
-    scored = scaled.mapInPandas(_combined_scorer(forest_b, psi, sample_b, scols, max_depth), schema).persist()
+    spread = scaled.repartition(parallelism(features.sparkSession))
+    scored = materialize(spread.mapInPandas(_combined_scorer(forest_b, psi, sample_b, scols, max_depth), schema))
     flagged = iforest.flag_top(scored, p.contamination).drop(*scols)
     return flagged.withColumn("statistical_anomaly", F.col("max_z") > F.lit(p.z_threshold))
 

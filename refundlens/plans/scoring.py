@@ -25,6 +25,7 @@ from refundlens.operators.scoring import DetectorParams
 from refundlens.operators.vectors import assemble, scaled_names, standardize, with_scaled, zscores
 from refundlens.sources.storage import input_fingerprint, is_complete, shared_dir
 from refundlens.sources.tables import SHOP_FILES, ShopTables, load_shop_tables, table_path
+from refundlens.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +52,7 @@ def scored_path(spark: SparkSession, data_dir: str, fp: FeatureParams, dp: Detec
 def score_tables(t: ShopTables, fp: FeatureParams = FeatureParams(),
                  dp: DetectorParams = DetectorParams()) -> DataFrame:
     """Score already loaded tables (nothing written); the feature table stays persisted."""
-    features = feat.engineer_features(t, fp).persist()
+    features = materialize(feat.engineer_features(t, fp))
     return scoring.score(features, t.customers, dp)
 
 
@@ -82,7 +83,7 @@ def run_scoring(spark: SparkSession, data_dir: str, output: str | None = None, t
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.engineer_features(load_shop_tables(spark, data_dir)).persist()
+    return materialize(feat.engineer_features(load_shop_tables(spark, data_dir)))
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,7 @@ def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_sample(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 42) -> DataFrame:
     """Exactly min(n, N) customers with orders, drawn uniformly."""
-    ids = feat.engineer_features(load_shop_tables(spark, data_dir)).select("customer_id").persist()
+    ids = materialize(feat.engineer_features(load_shop_tables(spark, data_dir)).select("customer_id"))
     return draw_exact_sample(ids, n, seed)
 
 

@@ -14,7 +14,7 @@ import sysconfig
 import tempfile
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 
@@ -49,3 +49,30 @@ def ship_package(spark: SparkSession) -> None:
                         zf.write(full, os.path.relpath(full, parent))
         sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Task slots of the session: the partition count for CPU-bound stages.
+
+    Stages whose work grows much faster than their input (distance joins,
+    tree growth, per-row model scoring) are repartitioned to this many
+    partitions explicitly, because adaptive execution sizes partitions by
+    input bytes and would otherwise merge small inputs into one task.
+    """
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for intermediate tables that later stages read several times.  A
+    reliable checkpoint survives executor loss, and the plans built on it
+    stay shallow, so planning cost does not grow over a session the way a
+    growing set of cached plans would.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        from refundlens.sources.storage import shared_dir
+
+        shared_dir(spark)
+    return df.checkpoint(eager=True)
