@@ -46,9 +46,28 @@ def _local_path(path: str) -> str | None:
     return path
 
 
+_CODE_KEY: list[str] = []
+
+
+def code_fingerprint() -> str:
+    """A hash of this library's source, so written tables never outlive the code that wrote them."""
+    if not _CODE_KEY:
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        h = hashlib.sha1()
+        for folder, _dirs, files in sorted(os.walk(root)):
+            for f in sorted(files):
+                if f.endswith((".py", ".sql")):
+                    with open(os.path.join(folder, f), "rb") as fh:
+                        h.update(f.encode())
+                        h.update(fh.read())
+        _CODE_KEY.append(h.hexdigest()[:12])
+    return _CODE_KEY[0]
+
+
 def input_fingerprint(paths: list[str], extra: str = "") -> str:
-    """A key for a set of inputs: their paths plus size and modification time when local."""
+    """A key for a set of inputs and this code: paths, local sizes and times, and the code hash."""
     h = hashlib.sha1(extra.encode())
+    h.update(code_fingerprint().encode())
     for p in paths:
         h.update(p.encode())
         local = _local_path(p)
