@@ -55,12 +55,25 @@ def collapse(points: DataFrame, cols: Sequence[str], id_col: str = "customer_id"
 
 
 def grid_dimensions(vectors: DataFrame, cols: Sequence[str], eps: float, k: int) -> list[str]:
-    """The k dimensions that spread the points over the most cells of width eps."""
-    spread = vectors.agg(
-        *[F.approx_count_distinct(F.floor(F.col(c) / F.lit(eps))).alias(f"d{i}") for i, c in enumerate(cols)]
-    ).first()
-    ranked = sorted(range(len(cols)), key=lambda i: (-spread[f"d{i}"], i))
-    return [cols[i] for i in ranked[:k] if spread[f"d{i}"] > 1]
+    """The k dimensions whose cells of width eps separate the points best.
+
+    For each dimension alone, the candidate pairs of a grid join are
+    sum over cells of n_c * (n_{c-1} + n_c + n_{c+1}); the k dimensions with
+    the fewest are taken (dimensions with a single cell never help).  One
+    job over a per-dimension cell histogram, which is small.
+    """
+    cells = vectors.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_d"), F.floor(F.col(c) / F.lit(eps)).cast("long").alias("_cell"))
+        for i, c in enumerate(cols)
+    ])))
+    hist = cells.groupBy("_d", "_cell").agg(F.count(F.lit(1)).alias("_n"))
+    near = hist.select("_d", F.explode(F.sequence(F.col("_cell") - 1, F.col("_cell") + 1)).alias("_cell"),
+                       F.col("_n").alias("_m"))
+    scores = hist.join(near, ["_d", "_cell"], "inner").groupBy("_d").agg(
+        F.sum(F.col("_n") * F.col("_m")).alias("_pairs")
+    ).join(hist.groupBy("_d").agg(F.count(F.lit(1)).alias("_cells")), "_d").collect()
+    usable = sorted((r["_pairs"], r["_d"]) for r in scores if r["_cells"] > 1)
+    return [cols[d] for _, d in usable[:k]]
 
 
 def _cells(dims: Sequence[str], eps: float) -> list[Column]:

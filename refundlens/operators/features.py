@@ -64,8 +64,6 @@ PRODUCT_FEATURES = ("avg_product_return_rate", "avg_product_refund")
 # All fifteen features in detector input order.
 FEATURES = CUSTOMER_FEATURES + PRODUCT_FEATURES
 
-LONG_FEATURES = ("total_orders", "total_returns", "returns_within_7_days", "returned_categories")
-
 
 @dataclass(frozen=True)
 class FeatureParams:

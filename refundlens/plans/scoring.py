@@ -14,7 +14,6 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from refundlens import __version__
 from refundlens.operators import dbscan, evaluation, iforest, scoring

@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from refundlens.sources import schemas
 from refundlens.sources.csv import read_csv, write_csv
