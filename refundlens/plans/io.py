@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from refundlens.operators import marketplace as mkt
 from refundlens.plans.scoring import score_tables
 from refundlens.sources.csv import write_csv
-from refundlens.sources.storage import input_fingerprint, shared_dir
+from refundlens.sources.storage import input_fingerprint, new_attempt, remember, shared_dir, write_mode
 from refundlens.sources.tables import load_shop_tables as read_shop_tables
 from refundlens.sources.tables import (
     MKT_FILES,
@@ -28,8 +28,9 @@ def load_shop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _output_dir(spark: SparkSession, kind: str, data_dir: str, files: dict[str, str]) -> str:
+    """A new folder for this run's output of ``kind`` under the shared folder."""
     key = input_fingerprint([table_path(os.path.abspath(data_dir), f) for f in files.values()], kind)
-    return f"{shared_dir(spark)}/refundlens/{kind}/{key}"
+    return new_attempt(f"{shared_dir(spark)}/refundlens/{kind}/{key}")
 
 
 def export_shop_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,7 +54,8 @@ def normalize_marketplace_export(spark: SparkSession, data_dir: str, output: str
         if fmt == "csv":
             write_csv(df, path)
         else:
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode(write_mode(path)).parquet(path)
+            remember(path)
     written = [(key, read_frame(spark, f"{output}/{key}", fmt)) for key, _ in tables.items()]
     return row_counts(written, names)
 
@@ -99,5 +101,6 @@ def score_marketplace_export(spark: SparkSession, data_dir: str, output: str | N
     """Normalise the raw export and score its customers in one plan; writes the scored table."""
     output = output or _output_dir(spark, "marketplace_scored", data_dir, MKT_FILES)
     tables = mkt.as_canonical(mkt.normalize(load_marketplace(spark, data_dir)))
-    score_tables(tables).write.mode("overwrite").parquet(output)
+    score_tables(tables).write.mode(write_mode(output)).parquet(output)
+    remember(output)
     return spark.read.parquet(output)

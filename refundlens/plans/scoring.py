@@ -22,7 +22,15 @@ from refundlens.operators.features import FEATURES, FeatureParams
 from refundlens.operators.sampling import exact_sample as draw_exact_sample
 from refundlens.operators.scoring import DetectorParams
 from refundlens.operators.vectors import assemble, scaled_names, standardize, with_scaled, zscores
-from refundlens.sources.storage import input_fingerprint, is_complete, shared_dir
+from refundlens.sources.storage import (
+    complete_attempt,
+    input_fingerprint,
+    mark_complete,
+    new_attempt,
+    remember,
+    shared_dir,
+    write_mode,
+)
 from refundlens.sources.tables import SHOP_FILES, ShopTables, load_shop_tables, table_path
 from refundlens.session import materialize
 
@@ -43,7 +51,8 @@ def _shop_paths(data_dir: str) -> list[str]:
     return [table_path(data_dir, f) for f in SHOP_FILES.values()]
 
 
-def scored_path(spark: SparkSession, data_dir: str, fp: FeatureParams, dp: DetectorParams) -> str:
+def scored_key(spark: SparkSession, data_dir: str, fp: FeatureParams, dp: DetectorParams) -> str:
+    """Folder of the scored tables of these inputs, parameters and code."""
     key = input_fingerprint(_shop_paths(os.path.abspath(data_dir)), repr((fp, dp, __version__)))
     return f"{shared_dir(spark)}/refundlens/scored/{key}"
 
@@ -55,23 +64,43 @@ def score_tables(t: ShopTables, fp: FeatureParams = FeatureParams(),
     return scoring.score(features, t.customers, dp)
 
 
+def scored_location(spark: SparkSession, data_dir: str, fp: FeatureParams = FeatureParams(),
+                    dp: DetectorParams = DetectorParams(), refresh: bool = False,
+                    output: str | None = None) -> str:
+    """Path of the written scored table of ``data_dir``, scoring and writing it when needed.
+
+    Without ``output`` a finished table of the same inputs, parameters and
+    code is reused; otherwise the table goes to a new folder, so nothing
+    written earlier is replaced.  An explicit ``output`` must not exist
+    unless this run wrote it.
+    """
+    key = scored_key(spark, data_dir, fp, dp)
+    if output is None and not refresh:
+        found = complete_attempt(spark, key)
+        if found:
+            return found
+    path = output or new_attempt(key)
+    scored = score_tables(load_shop_tables(spark, data_dir), fp, dp)
+    scored.write.mode(write_mode(path)).parquet(path)
+    remember(path)
+    if output is None:
+        mark_complete(spark, key, path)
+    return path
+
+
 def scored_table(spark: SparkSession, data_dir: str, fp: FeatureParams = FeatureParams(),
                  dp: DetectorParams = DetectorParams(), refresh: bool = False,
                  output: str | None = None) -> DataFrame:
-    """The written scored table of ``data_dir``, computed and written when missing."""
-    path = output or scored_path(spark, data_dir, fp, dp)
-    if refresh or not is_complete(spark, path):
-        scored = score_tables(load_shop_tables(spark, data_dir), fp, dp)
-        scored.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """The written scored table of ``data_dir`` (see ``scored_location``)."""
+    return spark.read.parquet(scored_location(spark, data_dir, fp, dp, refresh, output))
 
 
 def run_scoring(spark: SparkSession, data_dir: str, output: str | None = None, top_n: int = 10,
                 threshold: float = 0.33, fp: FeatureParams = FeatureParams(),
                 dp: DetectorParams = DetectorParams(), refresh: bool = False) -> ScoringRun:
     """Score, write, and report the top customers and the detector metrics."""
-    path = output or scored_path(spark, data_dir, fp, dp)
-    scored = scored_table(spark, data_dir, fp, dp, refresh=refresh, output=path)
+    path = scored_location(spark, data_dir, fp, dp, refresh=refresh, output=output)
+    scored = spark.read.parquet(path)
     top = evaluation.top_suspicious(scored, top_n)
     metrics = evaluation.detector_metrics(scored).unionByName(evaluation.composite_metrics(scored, threshold))
     for row in top.collect():

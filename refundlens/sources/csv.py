@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from refundlens.sources.storage import remember, write_mode
 from refundlens.sources.tables import conform, read_frame
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -30,8 +31,13 @@ WRITE_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV files under ``path``, replacing earlier output."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Write ``df`` as headed CSV files under ``path``.
+
+    A folder this run already wrote is replaced; any other existing folder
+    is an error, never deleted.
+    """
+    df.write.mode(write_mode(path)).options(**WRITE_OPTIONS).csv(path)
+    remember(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, required: tuple[str, ...] = ()) -> DataFrame:

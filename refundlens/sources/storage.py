@@ -11,9 +11,11 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class SharedFolderError(RuntimeError):
@@ -79,10 +81,36 @@ def input_fingerprint(paths: list[str], extra: str = "") -> str:
     return h.hexdigest()[:16]
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
+# Output folders written by this process.  Only these may be replaced: a job
+# never removes a folder it did not write in the same run.
+_WRITTEN: set[str] = set()
+
+
+def write_mode(path: str) -> str:
+    """'overwrite' for a folder this run already wrote, else 'errorifexists'."""
+    return "overwrite" if path.rstrip("/") in _WRITTEN else "errorifexists"
+
+
+def remember(path: str) -> None:
+    _WRITTEN.add(path.rstrip("/"))
+
+
+def new_attempt(key_dir: str) -> str:
+    """A fresh folder for one run's output under ``key_dir``."""
+    return f"{key_dir.rstrip('/')}/attempt={uuid.uuid4().hex}"
+
+
+def complete_attempt(spark: SparkSession, key_dir: str) -> str | None:
+    """A finished earlier output under ``key_dir`` (one recorded by ``mark_complete``), if any."""
     try:
-        spark.read.text(path.rstrip("/") + "/_SUCCESS").limit(1).collect()
+        done = spark.read.parquet(f"{key_dir.rstrip('/')}/complete").select("path").orderBy("path").limit(1)
+        rows = done.collect()
     except AnalysisException:
-        return False
-    return True
+        return None
+    return rows[0]["path"] if rows else None
+
+
+def mark_complete(spark: SparkSession, key_dir: str, path: str) -> None:
+    """Record that the output at ``path`` was written in full (a new one-row marker folder)."""
+    marker = f"{key_dir.rstrip('/')}/complete/attempt={uuid.uuid4().hex}"
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("errorifexists").parquet(marker)

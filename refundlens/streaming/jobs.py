@@ -27,6 +27,7 @@ and stop; run them again (or on a schedule) to pick up new files.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -65,22 +66,28 @@ def run_folder(spark: SparkSession, job: str, source_dir: str, names: list[str])
 
 
 def changelog_writer(path: str):
-    """foreachBatch sink: each batch's updated rows go to ``path/batch=<id>`` (replaced on retry)."""
+    """foreachBatch sink: each batch's updated rows go to a new ``path/batch=<id>/attempt=<uuid>``.
+
+    A retried batch writes the same rows again under a new attempt; readers
+    take any attempt of the latest batch, so nothing is ever overwritten.
+    """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        df.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     return write
 
 
 def latest(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """The current table of a changelog: each key's row from its latest batch."""
-    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+    with_batch = T.StructType(
+        list(schema.fields) + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
+    )
     try:
         log = spark.read.schema(with_batch).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    values = [c for c in schema.fieldNames() if c not in keys and c != "batch"]
+    values = [c for c in schema.fieldNames() if c not in keys and c not in ("batch", "attempt")]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
     return newest.select(*keys, *[F.col("_v").getField(c).alias(c) for c in values])
 
