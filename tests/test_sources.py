@@ -74,3 +74,14 @@ def test_marketplace_load_requires_every_table(spark):
     empty = tempfile.mkdtemp(prefix="run-missing-")
     with pytest.raises(Exception):
         load_marketplace(spark, empty)
+
+
+def test_existing_output_from_elsewhere_is_never_replaced(spark):
+    df = spark.createDataFrame([("C1", None, None, None, None, None)], schemas.CUSTOMERS)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-keep-"), "kept")
+    os.makedirs(path)
+    with open(os.path.join(path, "note.txt"), "w") as fh:
+        fh.write("written by someone else")
+    with pytest.raises(Exception):
+        write_csv(df, path)
+    assert os.path.exists(os.path.join(path, "note.txt"))
