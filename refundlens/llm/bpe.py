@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from refundlens.llm.textarrays import BLOCK_CODES, ragged_take, span_hashes
-from refundlens.llm.word_table import MAX_WORDS, find, frequent
+from refundlens.llm.word_table import MAX_WORDS, find, frequent, gather
 from refundlens.session import materialize, ship_package
 
 #: The split pattern of the supported tokenizers.
@@ -151,32 +151,6 @@ def _encode(batches: Iterator[pa.RecordBatch], content: str) -> Iterator[pa.Reco
         yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary()), batch.column(2)], names=["hash", "ids", "n"])
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column(1).to_pylist()
-        sizes = np.array([len(i) // 4 for i in ids], np.int32)
-        yield pa.record_batch([pa.array([x], pa.binary()) for x in (np.array(batch.column(0)).tobytes(), sizes.tobytes(), b"".join(ids))],
-                              names=["hashes", "sizes", "ids"])
-
-
-@dataclass
-class WordIds:
-    """Encoded words, sorted by hash."""
-
-    hashes: np.ndarray
-    starts: np.ndarray
-    sizes: np.ndarray
-    ids: np.ndarray
-
-
-def _gather(words: DataFrame) -> WordIds:
-    rows = words.mapInArrow(_pack, "hashes binary, sizes binary, ids binary").collect()
-    hashes, sizes, ids = (np.frombuffer(b"".join(r[k] for r in rows), t) for k, t in enumerate((np.uint64, np.int32, np.uint32)))
-    order = np.argsort(hashes)
-    starts = np.cumsum(sizes, dtype=np.int64) - sizes
-    return WordIds(hashes[order], starts[order].astype(np.int32), sizes[order], ids)
-
-
 def _place_ids(batches: Iterator[pa.RecordBatch], splitter, table) -> Iterator[pa.RecordBatch]:
     """Ids of each text, or the hashes of the words that the table lacks.
 
@@ -190,14 +164,14 @@ def _place_ids(batches: Iterator[pa.RecordBatch], splitter, table) -> Iterator[p
             for k in range(len(first) - 1):
                 here, there = at[first[k] : first[k + 1]], known[first[k] : first[k + 1]]
                 if there.all():
-                    ids.append(ragged_take(table.value.ids, table.value.starts[here], table.value.sizes[here]).tobytes())
+                    ids.append(ragged_take(table.value.ids, table.value.starts[here], table.value.sizes[here]).astype(np.uint32).tobytes())
                     missing.append(None)
                 elif extra is None:
                     ids.append(None)
                     missing.append(np.unique(hashes[first[k] : first[k + 1]][~there]).view(np.int64).tolist())
                 else:
                     own = {r["hash"]: r["ids"] for r in extra[row].as_py()}
-                    parts = [table.value.ids[s : s + n].tobytes() if ok else own[h] for s, n, ok, h in
+                    parts = [table.value.ids[s : s + n].astype(np.uint32).tobytes() if ok else own[h] for s, n, ok, h in
                              zip(table.value.starts[here], table.value.sizes[here], there, hashes[first[k] : first[k + 1]].view(np.int64).tolist())]
                     ids.append(b"".join(parts))
                     missing.append(None)
@@ -222,7 +196,7 @@ def encode(docs: DataFrame, tokenizer: str, name: str = "ids", max_words: int =
     words = materialize(words.groupBy("hash").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
                         .mapInArrow(partial(_encode, content=tokenizer), "hash long, ids binary, n long"))
     common, complete = frequent(words, max_words)
-    table = spark.sparkContext.broadcast(_gather(common))
+    table = spark.sparkContext.broadcast(gather(common))
 
     others = [c for c in docs.columns if c != "text"]
     kept = [F.col(f"`{c}`") for c in others]

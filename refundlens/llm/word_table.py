@@ -6,7 +6,11 @@ sorted arrays.  Rarer words are left to joins by the operators that use them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +32,35 @@ def frequent(words: DataFrame, limit: int = MAX_WORDS) -> tuple[DataFrame, bool]
     return words, True
 
 
+@dataclass
+class WordIds:
+    """Words sorted by hash, with their counts and token ids."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    ids: np.ndarray
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column(1).to_pylist()
+        sizes = np.array([len(i) // 4 for i in ids], np.int32)
+        packed = np.array(batch.column(0)).tobytes(), sizes.tobytes(), b"".join(ids), np.array(batch.column(2)).tobytes()
+        yield pa.record_batch([pa.array([x], pa.binary()) for x in packed], names=["hashes", "sizes", "ids", "counts"])
+
+
+def gather(words: DataFrame) -> WordIds:
+    """Fetch ``words`` (``hash``, ``ids`` as packed 32-bit integers, ``n``), whose number ``frequent`` has bounded."""
+    rows = words.select("hash", "ids", "n").mapInArrow(_pack, "hashes binary, sizes binary, ids binary, counts binary").collect()
+    hashes, sizes, ids, counts = (np.frombuffer(b"".join(r[k] for r in rows), t) for k, t in enumerate((np.uint64, np.int32, np.uint32, np.int64)))
+    order = np.argsort(hashes)
+    starts = np.cumsum(sizes, dtype=np.int64) - sizes
+    small = np.uint16 if len(ids) == 0 or ids.max() < 1 << 16 else np.uint32
+    return WordIds(hashes[order], counts[order], starts[order].astype(np.int32), sizes[order], ids.astype(small))
+
+
 def find(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of ``hashes`` in the sorted ``table``, and which of them are there."""
     if len(table) == 0:
