@@ -151,42 +151,71 @@ def _encode(batches: Iterator[pa.RecordBatch], content: str) -> Iterator[pa.Reco
         yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary()), batch.column(2)], names=["hash", "ids", "n"])
 
 
-def _place_ids(batches: Iterator[pa.RecordBatch], splitter, table) -> Iterator[pa.RecordBatch]:
-    """Ids of each text, or the hashes of the words that the table lacks.
+@dataclass
+class Pieces:
+    """The vocabulary as one run of bytes, each piece followed by a space."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    def join(self, ids: list[bytes | None]) -> pa.Array:
+        """The text of each list of ids; ids outside the vocabulary are left out."""
+        texts = []
+        for value in ids:
+            at = np.frombuffer(value or b"", np.uint32)
+            at = at[at < len(self.sizes)]
+            texts.append(ragged_take(self.data, self.starts[at], self.sizes[at])[:-1].tobytes())
+        return pa.array(texts, pa.binary()).cast(pa.string())
+
+
+def read_pieces(tokenizer: str) -> Pieces:
+    spec = json.loads(tokenizer)
+    vocabulary = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    pieces = [b""] * (max(vocabulary.values()) + 1)
+    for piece, at in vocabulary.items():
+        pieces[at] = piece.encode() + b" "
+    sizes = np.array([len(p) for p in pieces], np.int64)
+    return Pieces(np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(sizes) - sizes, sizes)
+
+
+def _place_ids(batches: Iterator[pa.RecordBatch], splitter, table, pieces) -> Iterator[pa.RecordBatch]:
+    """Ids of each text and the text they decode to, or the hashes of the words that the table lacks.
 
     A last column, if there is one, has such words' ids, as joined for the text.
     """
     for batch in batches:
-        ids, missing, row = [], [], 0
-        extra = batch.column(1) if batch.schema.names[1] == "rare" else None
+        row, with_rare = 0, batch.schema.names[1] == "rare"
         for _, _, _, hashes, first in splitter.value.words(batch.column(0)):
+            ids, missing = [], []
+            part = batch.slice(row, len(first) - 1)
             at, known = find(table.value.hashes, hashes)
             for k in range(len(first) - 1):
                 here, there = at[first[k] : first[k + 1]], known[first[k] : first[k + 1]]
+                own = hashes[first[k] : first[k + 1]].view(np.int64)
                 if there.all():
                     ids.append(ragged_take(table.value.ids, table.value.starts[here], table.value.sizes[here]).astype(np.uint32).tobytes())
-                    missing.append(None)
-                elif extra is None:
-                    ids.append(None)
-                    missing.append(np.unique(hashes[first[k] : first[k + 1]][~there]).view(np.int64).tolist())
+                elif with_rare:
+                    rare = {r["hash"]: r["ids"] for r in part.column(1)[k].as_py()}
+                    ids.append(b"".join(table.value.ids[s : s + n].astype(np.uint32).tobytes() if ok else rare[h] for s, n, ok, h in
+                                        zip(table.value.starts[here], table.value.sizes[here], there, own.tolist())))
                 else:
-                    own = {r["hash"]: r["ids"] for r in extra[row].as_py()}
-                    parts = [table.value.ids[s : s + n].astype(np.uint32).tobytes() if ok else own[h] for s, n, ok, h in
-                             zip(table.value.starts[here], table.value.sizes[here], there, hashes[first[k] : first[k + 1]].view(np.int64).tolist())]
-                    ids.append(b"".join(parts))
-                    missing.append(None)
-                row += 1
-        kept = batch.columns[1 + (extra is not None) :]
-        yield pa.record_batch([*kept, pa.array(ids, pa.binary()), pa.array(missing, pa.list_(pa.int64()))],
-                              names=[*batch.schema.names[1 + (extra is not None) :], "__ids", "__missing"])
-
-
-def encode(docs: DataFrame, tokenizer: str, name: str = "ids", max_words: int = MAX_WORDS) -> DataFrame:
+                    ids.append(None)
+                missing.append(None if ids[-1] is not None else np.unique(own[~there]).tolist())
+            skip = 1 + with_rare
+            yield pa.record_batch([*part.columns[skip:], pa.array(ids, pa.binary()), *([pieces.value.join(ids)] if pieces else []), pa.array(missing, pa.list_(pa.int64()))],
+                                  names=[*batch.schema.names[skip:], "__ids", *(["__decoded"] if pieces else []), "__missing"])
+            row += len(first) - 1
+
+
+def encode(docs: DataFrame, tokenizer: str, name: str = "ids", decoded: str | None = None,
+           max_words: int = MAX_WORDS) -> DataFrame:
     """``docs`` with ``text`` replaced by a binary column of token ids, as little-endian unsigned 32-bit integers.
 
     ``tokenizer`` is the content of a tokenizer file (see ``read_tokenizer``).
     No special tokens are added; those written in a text become their ids.
-    Null and empty texts get no ids.  All other columns are kept.
+    Null and empty texts get no ids.  All other columns are kept.  With
+    ``decoded``, a column of that name has what ``decode`` makes of the ids.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -196,16 +225,19 @@ def encode(docs: DataFrame, tokenizer: str, name: str = "ids", max_words: int =
     words = materialize(words.groupBy("hash").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
                         .mapInArrow(partial(_encode, content=tokenizer), "hash long, ids binary, n long"))
     common, complete = frequent(words, max_words)
-    table = spark.sparkContext.broadcast(gather(common))
+    table = spark.sparkContext.broadcast(gather(common, _tokenizer(tokenizer).get_vocab_size()))
 
     others = [c for c in docs.columns if c != "text"]
     kept = [F.col(f"`{c}`") for c in others]
     fields = [docs.schema[c] for c in others]
-    last = [T.StructField("__ids", T.BinaryType()), T.StructField("__missing", T.ArrayType(T.LongType()))]
-    place = partial(_place_ids, splitter=splitter, table=table)
+    last = [T.StructField("__ids", T.BinaryType()), *([T.StructField("__decoded", T.StringType())] if decoded else []),
+            T.StructField("__missing", T.ArrayType(T.LongType()))]
+    pieces = spark.sparkContext.broadcast(read_pieces(tokenizer)) if decoded else None
+    place = partial(_place_ids, splitter=splitter, table=table, pieces=pieces)
+    names = {"__ids": name} | ({"__decoded": decoded} if decoded else {})
     if complete:
         done = docs.select(F.col("text").alias("__text"), *kept).mapInArrow(place, T.StructType(fields + last))
-        return done.drop("__missing").withColumnRenamed("__ids", name)
+        return done.drop("__missing").withColumnsRenamed(names)
     keyed = docs.withColumn("__row", F.xxhash64(*kept, "text"))
     row = T.StructField("__row", T.LongType())
     first = materialize(keyed.select(F.col("text").alias("__text"), *kept, "__row").mapInArrow(place, T.StructType([*fields, row, *last])))
@@ -213,7 +245,7 @@ def encode(docs: DataFrame, tokenizer: str, name: str = "ids", max_words: int =
             .join(words.select("hash", "ids"), "hash").groupBy("__row").agg(F.collect_list(F.struct("hash", "ids")).alias("rare")))
     rest = (keyed.join(rare, "__row").select(F.col("text").alias("__text"), "rare", *kept)
             .mapInArrow(place, T.StructType(fields + last)))
-    return first.where("__ids is not null").drop("__row").union(rest).drop("__missing").withColumnRenamed("__ids", name)
+    return first.where("__ids is not null").drop("__row").union(rest).drop("__missing").withColumnsRenamed(names)
 
 
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", name: str = "decoded") -> DataFrame:
@@ -223,23 +255,11 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", name: str = "de
     that every task holds.  Ids outside it are left out.  Null ids give an empty text.
     """
     ship_package(encoded.sparkSession)
-    spec = json.loads(tokenizer)
-    vocabulary = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
-    pieces = [b""] * (max(vocabulary.values()) + 1)
-    for piece, at in vocabulary.items():
-        pieces[at] = piece.encode() + b" "
-    sizes = np.array([len(p) for p in pieces], np.int64)
-    table = encoded.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(sizes) - sizes, sizes))
+    pieces = encoded.sparkSession.sparkContext.broadcast(read_pieces(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, starts, lengths = table.value
-        for batch in batches:
-            texts = []
-            for value in batch.column(0):
-                at = np.frombuffer(value.as_py() or b"", np.uint32)
-                at = at[at < len(lengths)]
-                texts.append(ragged_take(data, starts[at], lengths[at])[:-1].tobytes())
-            yield pa.record_batch([*batch.columns[1:], pa.array(texts, pa.binary()).cast(pa.string())], names=[*batch.schema.names[1:], name])
+        for batch in (b.slice(k, 200) for b in batches for k in range(0, b.num_rows, 200)):
+            yield pa.record_batch([*batch.columns[1:], pieces.value.join(batch.column(0).to_pylist())], names=[*batch.schema.names[1:], name])
 
     others = [c for c in encoded.columns if c != ids]
     schema = T.StructType([encoded.schema[c] for c in others] + [T.StructField(name, T.StringType())])
@@ -253,9 +273,9 @@ def load_default(folder: str | None = None) -> str:
 
 def digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Number of tokens and SHA-256 of ids and decoded text of every row of ``docs`` (``doc_id``, ``text``)."""
-    encoded = encode(docs.select("doc_id", "text"), tokenizer)
-    sums = encoded.select("doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
-    return decode(sums, tokenizer).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = encode(docs.select("doc_id", "text"), tokenizer, decoded="decoded")
+    return encoded.select("doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -43,22 +44,27 @@ class WordIds:
     ids: np.ndarray
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column(1).to_pylist()
-        sizes = np.array([len(i) // 4 for i in ids], np.int32)
-        packed = np.array(batch.column(0)).tobytes(), sizes.tobytes(), b"".join(ids), np.array(batch.column(2)).tobytes()
+        ids = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).astype(kind)
+        sizes = np.array(batch.column(2))
+        packed = np.array(batch.column(0)).tobytes(), sizes.tobytes(), ids.tobytes(), np.array(batch.column(3)).tobytes()
         yield pa.record_batch([pa.array([x], pa.binary()) for x in packed], names=["hashes", "sizes", "ids", "counts"])
 
 
-def gather(words: DataFrame) -> WordIds:
-    """Fetch ``words`` (``hash``, ``ids`` as packed 32-bit integers, ``n``), whose number ``frequent`` has bounded."""
-    rows = words.select("hash", "ids", "n").mapInArrow(_pack, "hashes binary, sizes binary, ids binary, counts binary").collect()
-    hashes, sizes, ids, counts = (np.frombuffer(b"".join(r[k] for r in rows), t) for k, t in enumerate((np.uint64, np.int32, np.uint32, np.int64)))
+def gather(words: DataFrame, vocabulary: int, counted: bool = False) -> WordIds:
+    """Fetch ``words`` (``hash``, ``ids`` as packed 32-bit integers, ``n``), whose number ``frequent`` has bounded.
+
+    Ids of a small ``vocabulary`` take 16 bits, and counts come along only if wanted, as the arrays go to every task.
+    """
+    kind = "uint16" if vocabulary <= 1 << 16 else "uint32"
+    columns = words.select("hash", "ids", F.floor(F.length("ids") / 4).cast("int"), F.col("n") if counted else F.lit(0).cast("byte"))
+    rows = columns.mapInArrow(partial(_pack, kind=kind), "hashes binary, sizes binary, ids binary, counts binary").collect()
+    hashes, sizes, ids, counts = (np.frombuffer(b"".join(r[k] for r in rows), t) for k, t in enumerate((np.uint64, np.int32, kind, np.int64 if counted else np.int8)))
+    del rows
     order = np.argsort(hashes)
-    starts = np.cumsum(sizes, dtype=np.int64) - sizes
-    small = np.uint16 if len(ids) == 0 or ids.max() < 1 << 16 else np.uint32
-    return WordIds(hashes[order], counts[order], starts[order].astype(np.int32), sizes[order], ids.astype(small))
+    starts = (np.cumsum(sizes, dtype=np.int64) - sizes).astype(np.int32)
+    return WordIds(hashes[order], counts[order], starts[order], sizes[order], ids)
 
 
 def find(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
