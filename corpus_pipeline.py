@@ -36,10 +36,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document and the text that they decode to."""
-    tokenizer = bpe.load_default()
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), tokenizer)
-    decoded = bpe.decode(encoded.withColumn("tokens", F.col("ids")), tokenizer, ids="tokens")
-    return decoded.withColumn("n_tokens", F.floor(F.length("ids") / 4))
+    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), bpe.load_default(), decoded="decoded")
+    return encoded.withColumn("n_tokens", F.floor(F.length("ids") / 4))
 
 
 STAGES = [
