@@ -70,12 +70,9 @@ def detector_metrics(scored: DataFrame, flags: Sequence[str] = FLAGS) -> DataFra
 
 
 def composite_metrics(scored: DataFrame, threshold: float = X.DEFAULT_THRESHOLD) -> DataFrame:
-    """Precision, recall and F1 of fraud_score >= threshold as method 'Composite Score'."""
+    """Precision, recall and F1 of fraud_score >= threshold as method 'Composite Score': always one row."""
     pred = F.col("fraud_score") >= F.lit(threshold)
-    cells = scored.agg(F.count("is_fraudster").alias("_labelled"), *_cells(pred))
-    cells = cells.where(F.col("_labelled") > 0).select(
-        F.lit(COMPOSITE_METHOD).alias("method"), "tp", "fp", "tn", "fn"
-    )
+    cells = scored.agg(*_cells(pred)).select(F.lit(COMPOSITE_METHOD).alias("method"), "tp", "fp", "tn", "fn")
     return with_metrics(cells)
 
 

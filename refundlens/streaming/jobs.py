@@ -52,11 +52,14 @@ BROADCAST_ROWS = 500_000
 
 def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the parquet files ``<name>*.parquet`` landing in ``folder``, bound by column name."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the tables ``<name>*.parquet`` in ``folder``, bound by column name.
+
+    Each may be one file or a folder of part files; new files of either kind are read as they land.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def run_folder(spark: SparkSession, job: str, source_dir: str, names: list[str]) -> str:

@@ -38,9 +38,11 @@ def test_detector_metrics_and_long_form(spark):
     assert len(long) == 9 and {r["metric"] for r in long} == {"Precision", "Recall", "F1-Score"}
 
 
-def test_no_metrics_without_labels(spark):
+def test_metrics_without_labels(spark):
     s = scored(spark).drop("is_fraudster").selectExpr("*", "cast(null as boolean) as is_fraudster")
-    assert ev.detector_metrics(s).count() == 0 and ev.composite_metrics(s).count() == 0
+    assert ev.detector_metrics(s).count() == 0
+    row = ev.composite_metrics(s).first()
+    assert (row["method"], row["tp"], row["fp"], row["tn"], row["fn"]) == ("Composite Score", 0, 0, 0, 0)
 
 
 def test_threshold_sweep_laws(spark):

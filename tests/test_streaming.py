@@ -68,3 +68,15 @@ def test_return_signals_update_in_place(spark, sf0001):
     raw = load_marketplace(spark, sf0001)
     expected = mkt.return_signals(mkt.negative_review_signals(raw.reviews), mkt.canceled_order_signals(raw.orders))
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected.collect()))
+
+
+def test_tables_written_as_folders_are_streamed_whole(spark, sf0001, tmp_path):
+    from refundlens.plans import io
+    from refundlens.sources.tables import MKT_FILES
+
+    for name in MKT_FILES.values():
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    streamed = jobs.stream_return_signals(spark, str(tmp_path))
+    batch = io.return_signals(spark, str(tmp_path)).select(streamed.columns)
+    assert batch.count() > 0
+    assert sorted(streamed.collect()) == sorted(batch.collect())
