@@ -100,3 +100,18 @@ def test_passages_are_found_and_cut(spark):
     assert sum(passage in cut[k].text for k in range(6)) == 1
     assert all(cut[i].text == t for i, t in rows if i >= 12)
     assert all(r.text is None or r.n_chars == len(r.text) for r in cut.values())
+
+
+def test_a_source_with_a_fragment_hides_no_passage(spark):
+    rng = random.Random(4)
+    lines = [_text(rng, 28) for _ in range(2)]
+    fragments = [f"{_text(rng, 40)} {line} {_text(rng, 40)}" for line in lines for _ in range(30)]
+    whole = [f"{_text(rng, 40)} {' '.join(lines)} {_text(rng, 40)}" for _ in range(4)]
+    unit = _text(rng, 15)
+    fragments += [f"{_text(rng, 40)} {unit} {unit} {_text(rng, 40)}" for _ in range(30)]
+    whole += [f"{_text(rng, 40)} {' '.join([unit] * 4)} {_text(rng, 40)}" for _ in range(4)]
+    docs = spark.createDataFrame(list(enumerate(whole + fragments)), "doc_id long, text string")
+    found = substring_dedup.repeated_passages(docs).collect()
+    assert len({r.doc_id for r in found if r.doc_id < 4}) == 3
+    assert len({r.doc_id for r in found if 4 <= r.doc_id < 8}) == 3
+    assert all(r.doc_id < 8 and r.source_doc_id < 8 for r in found)
