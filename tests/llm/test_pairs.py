@@ -115,3 +115,13 @@ def test_a_source_with_a_fragment_hides_no_passage(spark):
     assert len({r.doc_id for r in found if r.doc_id < 4}) == 3
     assert len({r.doc_id for r in found if 4 <= r.doc_id < 8}) == 3
     assert all(r.doc_id < 8 and r.source_doc_id < 8 for r in found)
+
+
+def test_long_repetitions_are_cut_whole(spark):
+    rng = random.Random(5)
+    unit = _text(rng, 7)
+    rows = [f"{_text(rng, 30)} {part} {_text(rng, 30)}" for part in ("again " * 1000, "again " * 1000, f"{unit} " * 150, f"{unit} " * 20)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in substring_dedup.remove_repeats(docs).collect()}
+    assert sorted(left[k].count("again") for k in (0, 1)) == [0, 1000]
+    assert min(left[k].count(unit) for k in (2, 3)) == 0
