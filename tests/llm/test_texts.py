@@ -126,7 +126,7 @@ def test_word_scores_ignore_the_table_size(spark):
     docs = _labelled(spark, lambda rng, text: text).select("doc_id", "text").limit(150)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], lm_scoring.TOKENIZER_FILE), encoding="utf-8") as file:
         content = file.read()
-    whole, part = ({r.doc_id: (r.n_tokens, r.n_known, round(r.base_score, 6)) for r in lm_scoring.score(docs, *lm_scoring.learn(docs, content, max_words=m)).collect()}
+    whole, part = ({r.doc_id: (r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 4)) for r in lm_scoring.score(docs, *lm_scoring.learn(docs, content, max_words=m)).collect()}
                    for m in (1 << 22, 20))
     assert whole == part and len(whole) == 150
 
