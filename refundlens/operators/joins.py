@@ -24,8 +24,8 @@ DEFAULT_HOT_FRACTION = 1e-4
 
 
 def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; every task counts its own, and only the counts meet."""
+    return df.count() <= max_rows
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from refundlens.operators import features as feat
@@ -84,3 +85,11 @@ def test_order_facts_keeps_order_keys_and_drops_unknown_orders(spark):
     rows = facts.collect()
     assert len(rows) == 7  # O4 twice, O3 and O5 unreturned, O9 unknown
     assert {r["order_id"] for r in rows} == {"O1", "O2", "O3", "O4", "O5", "O6"}
+
+
+def test_size_check_gathers_no_rows(spark, monkeypatch):
+    from refundlens.operators.joins import is_bounded
+
+    df = spark.range(10)
+    monkeypatch.setattr(type(df), "limit", lambda *_: pytest.fail("a limit sends the rows through one task"))
+    assert is_bounded(df, 10) and not is_bounded(df, 9)
