@@ -110,6 +110,19 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """Prefix sums of the polynomial whose coefficients are ``values``, for ``window_hashes``."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _POWERS.get(len(values) + 1)[0][: len(values)], out=sums[1:])
+    return sums
+
+
+def window_hashes(sums: np.ndarray, n: int) -> np.ndarray:
+    """Rabin-Karp fingerprints of every run of ``n`` values, wherever it stands."""
+    size = max(0, len(sums) - n)
+    return (sums[n:] - sums[:size]) * _POWERS.get(len(sums))[1][:size]
+
+
 def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """Distinct hashes of runs of ``n`` words, sorted; a shorter text, if not empty, is one run."""
     if len(words) == 0:
