@@ -19,6 +19,7 @@ matched returns appears k times, so order-side values are weighted by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -65,6 +66,10 @@ PRODUCT_FEATURES = ("avg_product_return_rate", "avg_product_refund")
 FEATURES = CUSTOMER_FEATURES + PRODUCT_FEATURES
 
 
+# What features take from the product of an order.
+_LOOKED_UP = {"category": "string", "price": "double", "product_return_rate": "double", "avg_refund": "double"}
+
+
 @dataclass(frozen=True)
 class FeatureParams:
     """Knobs of the feature definitions, with the analysis defaults."""
@@ -92,7 +97,7 @@ def days_to_return_fallback(orders: DataFrame, returns: DataFrame) -> DataFrame:
     """
     o = orders.select("order_id", "order_date")
     r = returns.select("order_id", "return_id", "return_date")
-    pairs = lookup_join(r, o, "order_id", "inner", broadcast=False)
+    pairs = r.join(o, "order_id")
     return pairs.select(
         "order_id",
         "return_id",
@@ -117,7 +122,7 @@ def returns_with_days(orders: DataFrame, returns: DataFrame) -> DataFrame:
     if "days_to_return" in returns.columns:
         return returns
     dates = orders.groupBy("order_id").agg(F.min("order_date").alias("_order_date"))
-    joined = lookup_join(returns, dates, "order_id", "left", broadcast=False)
+    joined = returns.join(dates, "order_id", "left")
     return joined.withColumn(
         "days_to_return", _floor_days(F.col("_order_date"), F.col("return_date"))
     ).drop("_order_date")
@@ -222,7 +227,7 @@ def order_facts(t: ShopTables, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_R
         "days_to_return",
     )
     p = t.products.select("product_id", "category", "price")
-    with_returns = lookup_join(o, r, "order_id", "left", broadcast=False)
+    with_returns = o.join(r, "order_id", "left")
     facts = lookup_join(with_returns, p, "product_id", "left", max_broadcast_rows=max_broadcast_rows)
     return facts.select(
         "order_id",
@@ -246,11 +251,11 @@ def order_facts(t: ShopTables, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_R
 # ---------------------------------------------------------------------------
 
 
-def _return_aggregates(returns: DataFrame, p: FeatureParams) -> DataFrame:
-    """Per order_id: the sums over its matched return rows that features need."""
+def return_aggregates(returns: DataFrame, p: FeatureParams, keys: Sequence[str] = ("order_id",)) -> DataFrame:
+    """Per order_id (or finer ``keys``): the sums over its return rows that features need."""
     has_id = F.col("return_id").isNotNull()
     days = F.col("days_to_return")
-    return returns.groupBy("order_id").agg(
+    return returns.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("r_rows"),
         F.count("return_id").alias("r_ret"),
         F.sum("refund_amount").alias("r_refund"),
@@ -263,12 +268,13 @@ def _return_aggregates(returns: DataFrame, p: FeatureParams) -> DataFrame:
     )
 
 
-def _order_rows(orders: DataFrame) -> DataFrame:
+def order_rows(orders: DataFrame) -> DataFrame:
     """One row per order_id with the number of identical copies ``w``."""
     return orders.groupBy("order_id").agg(
         F.any_value("customer_id").alias("customer_id"),
         F.any_value("product_id").alias("product_id"),
         F.any_value("total_amount").alias("total_amount"),
+        F.any_value("order_date").alias("order_date"),
         F.count(F.lit(1)).alias("w"),
     )
 
@@ -293,15 +299,31 @@ def _product_lookup(t: ShopTables, p: FeatureParams) -> tuple[DataFrame, bool, D
     return lookup, small, hot
 
 
-def feature_sums(t: ShopTables, p: FeatureParams = FeatureParams()) -> DataFrame:
-    """Per ordering customer: the additive pieces of all fifteen features."""
+def expensive_price(t: ShopTables, p: FeatureParams) -> Column:
+    """The price from which a product counts as expensive, as a literal."""
+    return F.lit(price_threshold_value(t.products, p.expensive_quantile, p.quantile_accuracy)).cast("double")
+
+
+def feature_sums(t: ShopTables, p: FeatureParams = FeatureParams(), names: Sequence[str] = FEATURES) -> DataFrame:
+    """Per ordering customer: the additive pieces of the features ``names``.
+
+    Product statistics, the catalogue and the price threshold are read only
+    for features that need them; pieces of other features are null and cost
+    nothing.
+    """
     returns = returns_with_days(t.orders, t.returns)
-    ra = _return_aggregates(returns, p)
-    orders = _order_rows(t.orders)
+    ra = return_aggregates(returns, p)
+    orders = order_rows(t.orders)
     per_order = orders.join(ra, "order_id", "left")
-    lookup, small, hot = _product_lookup(t, p)
-    per_order = lookup_join(per_order, lookup, "product_id", "left", broadcast=small, hot=hot)
-    threshold = F.lit(price_threshold_value(t.products, p.expensive_quantile, p.quantile_accuracy)).cast("double")
+    if set(names) & set(PRODUCT_FEATURES):
+        lookup, small, hot = _product_lookup(t, p)
+        per_order = lookup_join(per_order, lookup, "product_id", "left", broadcast=small, hot=hot)
+    elif set(names) & {"returned_categories", "expensive_return_rate"}:
+        catalogue = t.products.select("product_id", "category", "price")
+        per_order = lookup_join(per_order, catalogue, "product_id", "left", max_broadcast_rows=p.max_broadcast_rows)
+    absent = [(c, kind) for c, kind in _LOOKED_UP.items() if c not in per_order.columns]
+    per_order = per_order.select("*", *[F.lit(None).cast(kind).alias(c) for c, kind in absent])
+    threshold = expensive_price(t, p) if "expensive_return_rate" in names else F.lit(None).cast("double")
 
     w = F.col("w")
     rows = F.coalesce(F.col("r_rows"), F.lit(0))
@@ -351,46 +373,50 @@ def _feature_columns(sums: DataFrame) -> dict[str, Column]:
     }
 
 
-def select_features(sums: DataFrame, names) -> DataFrame:
+def select_features(sums: DataFrame, names: Sequence[str], keys: Sequence[str] = ("customer_id",)) -> DataFrame:
     cols = _feature_columns(sums)
-    return sums.select("customer_id", *[cols[n].alias(n) for n in names])
+    return sums.select(*keys, *[cols[n].alias(n) for n in names])
+
+
+def _features(t: ShopTables, p: FeatureParams, names: Sequence[str]) -> DataFrame:
+    return select_features(feature_sums(t, p, names), names)
 
 
 def customer_activity(t: ShopTables, p: FeatureParams = FeatureParams()) -> DataFrame:
     """Order and money activity per ordering customer (features 1-6 and 10)."""
-    return select_features(feature_sums(t, p), ACTIVITY_COLUMNS)
+    return _features(t, p, ACTIVITY_COLUMNS)
 
 
 def return_timing_features(t: ShopTables, p: FeatureParams = FeatureParams()) -> DataFrame:
     """Mean days to return, quick returns and late-return share per customer."""
-    return select_features(feature_sums(t, p), TIMING_COLUMNS)
+    return _features(t, p, TIMING_COLUMNS)
 
 
 def expensive_return_rate(t: ShopTables, p: FeatureParams = FeatureParams()) -> DataFrame:
     """Share of returns whose catalogue price is at or above the threshold."""
-    return select_features(feature_sums(t, p), ("expensive_return_rate",))
+    return _features(t, p, ("expensive_return_rate",))
 
 
 def rejection_rate(t: ShopTables, p: FeatureParams = FeatureParams()) -> DataFrame:
     """Rejected returns per return, per customer."""
-    return select_features(feature_sums(t, p), ("rejection_rate",))
+    return _features(t, p, ("rejection_rate",))
 
 
 def suspicious_reason_rate(t: ShopTables, p: FeatureParams = FeatureParams()) -> DataFrame:
     """Returns citing a suspicious reason per return, per customer."""
-    return select_features(feature_sums(t, p), ("suspicious_reason_rate",))
+    return _features(t, p, ("suspicious_reason_rate",))
 
 
 def customer_features(t: ShopTables, p: FeatureParams = FeatureParams()) -> DataFrame:
     """The thirteen order and return features per ordering customer."""
-    return select_features(feature_sums(t, p), CUSTOMER_FEATURES)
+    return _features(t, p, CUSTOMER_FEATURES)
 
 
 def product_exposure(t: ShopTables, p: FeatureParams = FeatureParams()) -> DataFrame:
     """Mean return rate and mean refund of the products each customer ordered."""
-    return select_features(feature_sums(t, p), PRODUCT_FEATURES)
+    return _features(t, p, PRODUCT_FEATURES)
 
 
 def engineer_features(t: ShopTables, p: FeatureParams = FeatureParams()) -> DataFrame:
     """All fifteen features per ordering customer, no nulls, in detector order."""
-    return select_features(feature_sums(t, p), FEATURES)
+    return _features(t, p, FEATURES)

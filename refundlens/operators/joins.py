@@ -12,6 +12,8 @@ ordinary shuffled join, where no key is hot any more.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,13 +55,14 @@ def lookup_join(
     hot_fraction: float = DEFAULT_HOT_FRACTION,
     hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``big`` to ``small`` on ``on``; ``small`` has few rows per key.
+    """Join ``big`` to ``small`` on ``on`` (inner or left); ``small`` has few rows per key.
 
     ``broadcast=True`` means the caller has proved ``small`` small (for
     example one row per probability); ``False`` skips the size check and
     takes the split path, which needs no Spark action to plan; ``None``
     checks the row count against ``max_broadcast_rows``.  ``hot`` may
-    supply precomputed hot keys of ``big``.  Null keys never match.
+    supply precomputed hot keys of ``big``.  Null keys never match, so rows
+    with one go around the shuffled join instead of meeting in one task.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if broadcast is None:
@@ -72,4 +75,6 @@ def lookup_join(
     big_hot = big.join(hot_b, keys, "left_semi")
     big_cold = big.join(hot_b, keys, "left_anti")
     small_hot = F.broadcast(small.join(hot_b, keys, "left_semi"))
-    return big_hot.join(small_hot, keys, how).unionByName(big_cold.join(small, keys, how))
+    known = reduce(and_, (F.col(k).isNotNull() for k in keys))
+    joined = big_hot.join(small_hot, keys, how).unionByName(big_cold.where(known).join(small, keys, how))
+    return joined if how == "inner" else joined.unionByName(big.where(~known), allowMissingColumns=True)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refundlens.operators import features as feat
+from refundlens.operators import history
 from refundlens.sources.tables import load_shop_tables
 
 
@@ -48,6 +49,11 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.customer_features(load_shop_tables(spark, data_dir))
 
 
+def customer_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirteen customer features as they stood at the end of every active month."""
+    return history.customer_feature_history(load_shop_tables(spark, data_dir))
+
+
 def product_return_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.product_return_stats(load_shop_tables(spark, data_dir).returns)
 

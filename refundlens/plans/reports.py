@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from refundlens.functions.exprs import DEFAULT_THRESHOLD
 from refundlens.operators import evaluation as ev
 from refundlens.operators import features as feat
+from refundlens.operators import policy
 from refundlens.operators import reports as rp
+from refundlens.operators.accounts import account_groups as group_accounts
 from refundlens.operators.quantiles import approx_percentiles
 from refundlens.plans.scoring import scored_table
 from refundlens.sources.tables import load_shop_tables
@@ -154,3 +156,15 @@ def flagged_returns_by_category(spark: SparkSession, data_dir: str) -> DataFrame
 
 def return_timing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.return_timing_summary(_flagged(spark, data_dir)[0])
+
+
+def return_window_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns, refunds and customers that return windows of 1 to 30 days would refuse."""
+    t = load_shop_tables(spark, data_dir)
+    return policy.return_window_impact(feat.returns_with_days(t.orders, t.returns), t.customers)
+
+
+def account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that share addresses, directly or through others, with the known fraudsters of each group."""
+    t = load_shop_tables(spark, data_dir)
+    return group_accounts(t.customers, t.orders)
