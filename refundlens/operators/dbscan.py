@@ -4,28 +4,38 @@ A row is *core* when at least ``min_samples`` rows, itself included, lie
 within Euclidean distance ``eps``; *border* when it is not core but lies
 within ``eps`` of a core row; *noise* otherwise (Ester et al., KDD 1996).
 
-The neighbour search is an equi-join on grid cells: identical vectors are
-first collapsed into one weighted point; ``grid_dims`` well-spread
-dimensions are cut into cells of width ``eps`` and one side is replicated to
-the 3^k adjacent cells.  Projection never increases distance, so no pair
-within ``eps`` is lost, and the exact distance over all dimensions is then a
-plain arithmetic filter inside generated code.  The pairs within ``eps`` are
-kept once and give both the neighbour counts and the border points.
-
-Clusters link core rows within ``eps`` of each other; their components are
-found by iterated min-label propagation over the core-core edges, cutting
-lineage with checkpoints.
+Identical vectors are first collapsed into one weighted point.  Most core
+points are then found without a neighbour search: all points of a *small
+cell*, whose diagonal is no longer than ``eps``, are neighbours, so a small
+cell with ``min_samples`` rows is core throughout.  The others count their
+neighbours in the grid cell they lie in, and only those that find too few
+there also search the cells around it.
+
+The neighbour search is an equi-join on grid cells: ``grid_dims`` well-spread
+dimensions are cut into cells of width ``eps`` and the searching side is
+replicated to the adjacent cells.  Projection never increases distance, so no
+pair within ``eps`` is lost, and the exact distance over all dimensions is then
+a plain arithmetic filter inside generated code.  Pairs are counted where they
+are found and never written; only non-core points list their neighbours, of
+which each has fewer than ``min_samples``.
+
+Clusters link small cells and single core points instead of all pairs of core
+points; their connected components take logarithmically many rounds.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from refundlens.operators.components import connected_components
+from refundlens.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, is_bounded, lookup_join
 from refundlens.operators.sampling import exact_sample
 from refundlens.session import materialize, parallelism, ship_package
 
@@ -37,7 +47,7 @@ DEFAULT_GRID_DIMS = 4
 HOT_CELL_POINTS = 2_000
 
 
-def _vid(cols: Sequence[str]) -> list[Column]:
+def vector_ids(cols: Sequence[str]) -> list[Column]:
     """Two independent hashes of a vector: its identity in the neighbour search."""
     return [F.xxhash64(*cols).alias("_vid"), F.hash(*cols).alias("_vid2")]
 
@@ -50,7 +60,7 @@ def collapse(points: DataFrame, cols: Sequence[str], id_col: str = "customer_id"
     """
     vectors = points.groupBy(*cols).agg(
         F.count(F.lit(1)).alias("_w"), F.min(id_col).alias("_min_id")
-    ).select(*_vid(cols), "_w", "_min_id", *cols)
+    ).select(*vector_ids(cols), "_w", "_min_id", *cols)
     return vectors.repartition(parallelism(points.sparkSession), "_vid")
 
 
@@ -80,27 +90,6 @@ def _cells(dims: Sequence[str], eps: float) -> list[Column]:
     return [F.floor(F.col(c) / F.lit(eps)).cast("long").alias(f"_c{i}") for i, c in enumerate(dims)]
 
 
-def _with_neighbour_cells(df: DataFrame, dims: Sequence[str], eps: float, half: bool = False) -> DataFrame:
-    """Replicate each row to the 3^k cells adjacent to its own (itself included).
-
-    With ``half`` only offsets that are zero or lexicographically positive are
-    kept, so each pair of points in different cells meets once.
-    """
-    positive = F.lit(False)
-    for i, c in enumerate(dims):
-        df = df.withColumn(f"_o{i}", F.explode(F.sequence(F.lit(-1), F.lit(1))))
-    if half and dims:
-        # First non-zero offset positive, or all offsets zero.
-        positive = F.lit(True)
-        for i in reversed(range(len(dims))):
-            o = F.col(f"_o{i}")
-            positive = (o > 0) | ((o == 0) & positive)
-        df = df.where(positive)
-    for i, c in enumerate(dims):
-        df = df.withColumn(f"_c{i}", F.floor(F.col(c) / F.lit(eps)).cast("long") + F.col(f"_o{i}"))
-    return df.drop(*[f"_o{i}" for i in range(len(dims))])
-
-
 def _squared_distance(cols: Sequence[str]) -> Column:
     """Squared distance between the vectors held in the structs ``_va`` and ``_vb``.
 
@@ -116,111 +105,67 @@ def _squared_distance(cols: Sequence[str]) -> Column:
     return d2
 
 
-def neighbour_pairs(left: DataFrame, right: DataFrame, cols: Sequence[str], dims: Sequence[str],
-                    eps: float) -> DataFrame:
-    """All (left vector, right vector) pairs within eps, via the cell equi-join.
+def near(left: DataFrame, right: DataFrame, cols: Sequence[str], dims: Sequence[str], eps: float,
+         reach: int = 1, hot_cell_points: int = HOT_CELL_POINTS) -> DataFrame:
+    """Pairs of a ``left`` and a ``right`` vector within eps: _vid, _vid2, and b_vid, b_vid2, b_w, b_min_id, _d2.
 
-    Output: _vid, _vid2 of the left vector, b_vid, b_vid2, b_w, b_min_id of
-    the right one and the squared distance _d2.
+    With ``reach`` 0 only pairs in the same grid cell are found.  A cell with
+    more than ``hot_cell_points`` right points is split: its points are dealt
+    over ceil(n / hot_cell_points) buckets and left points are copied to every
+    bucket, so no task compares a dense region alone.
     """
-    cell_keys = [f"_c{i}" for i in range(len(dims))]
+    keys = [f"_c{i}" for i in range(len(dims))]
     a = left.select("_vid", "_vid2", F.struct(*cols).alias("_va"), *_cells(dims, eps))
     b = right.select(
         F.col("_vid").alias("b_vid"), F.col("_vid2").alias("b_vid2"), F.col("_w").alias("b_w"),
-        F.col("_min_id").alias("b_min_id"), F.struct(*cols).alias("_vb"), *dims,
-    )
-    b = _with_neighbour_cells(b, dims, eps).drop(*dims)
-    if dims:
-        slots = parallelism(left.sparkSession)
-        joined = a.repartition(slots, *cell_keys).join(b.repartition(slots, *cell_keys), cell_keys, "inner")
-    else:
-        joined = a.withColumn("_k", F.lit(0)).join(b.withColumn("_k", F.lit(0)), "_k", "inner")
-    d2 = _squared_distance(cols)
-    close = joined.where(d2 <= F.lit(eps * eps))
-    return close.select("_vid", "_vid2", "b_vid", "b_vid2", "b_w", "b_min_id", d2.alias("_d2"))
-
-
-def self_pairs(vectors: DataFrame, cols: Sequence[str], dims: Sequence[str], eps: float,
-               hot_cell_points: int = HOT_CELL_POINTS) -> DataFrame:
-    """Ordered pairs (a, b) of vectors within eps, itself included: (_vid, _vid2, b_vid, b_vid2, b_w).
-
-    Each pair of points in different cells is found once through the half
-    neighbourhood and then mirrored, which halves the candidate pairs.  A
-    dense cell (more than ``hot_cell_points`` points) is salted: its points
-    are spread over ceil(n / hot_cell_points) buckets and the neighbouring
-    points are copied to every bucket, so no single task compares a dense
-    region with itself.  The hot-cell list has at most N / hot_cell_points
-    rows and is broadcast.
-    """
-    cell_keys = [f"_c{i}" for i in range(len(dims))]
-    a = vectors.select("_vid", "_vid2", "_w", F.struct(*cols).alias("_va"), *_cells(dims, eps))
-    b = vectors.select(
-        F.col("_vid").alias("b_vid"), F.col("_vid2").alias("b_vid2"), F.col("_w").alias("b_w"),
-        F.struct(*cols).alias("_vb"), *dims,
+        F.col("_min_id").alias("b_min_id"), F.struct(*cols).alias("_vb"), *_cells(dims, eps),
     )
-    b = _with_neighbour_cells(b, dims, eps, half=True)
-    b = b.select("*", *[F.floor(F.col(c) / F.lit(eps)).cast("long").alias(f"_own{i}") for i, c in enumerate(dims)])
-    b = b.drop(*dims)
     if not dims:
-        a = a.withColumn("_c0", F.lit(0).cast("long"))
-        b = b.withColumn("_c0", F.lit(0).cast("long")).withColumn("_own0", F.lit(0).cast("long"))
-        cell_keys = ["_c0"]
+        keys, a, b = ["_c0"], a.withColumn("_c0", F.lit(0)), b.withColumn("_c0", F.lit(0))
+    elif reach:
+        for k in keys:
+            a = a.withColumn(k, F.explode(F.sequence(F.col(k) - reach, F.col(k) + reach)))
     hot = (
-        a.groupBy(*cell_keys).agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > F.lit(hot_cell_points))
-        .select(*cell_keys, F.ceil(F.col("_n") / F.lit(hot_cell_points)).cast("int").alias("_s"))
-    )
-    hot_b = F.broadcast(hot)
-    a = a.join(hot_b, cell_keys, "left").withColumn(
-        "_salt", F.when(F.col("_s").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("_vid", "_vid2"), F.col("_s")))
-    ).drop("_s")
-    b = b.join(hot_b, cell_keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_s"), F.lit(1)) - 1))
-    ).drop("_s")
-    slots = parallelism(vectors.sparkSession)
-    keys = cell_keys + ["_salt"]
-    joined = a.repartition(slots, *keys).join(b.repartition(slots, *keys), keys, "inner")
-    same_cell = F.lit(True)
-    for i in range(len(cell_keys)):
-        same_cell = same_cell & (F.col(f"_c{i}") == F.col(f"_own{i}"))
-    close = joined.where(_squared_distance(cols) <= F.lit(eps * eps)).select(
-        "_vid", "_vid2", "_w", "b_vid", "b_vid2", "b_w", same_cell.alias("_same")
+        b.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(hot_cell_points))
+        .select(*keys, F.ceil(F.col("_n") / F.lit(hot_cell_points)).cast("int").alias("_s"))
     )
-    mirrored = close.where(~F.col("_same")).select(
-        F.col("b_vid").alias("_vid"), F.col("b_vid2").alias("_vid2"), F.col("b_w").alias("_w"),
-        F.col("_vid").alias("b_vid"), F.col("_vid2").alias("b_vid2"), F.col("_w").alias("b_w"),
-        F.col("_same"),
-    )
-    return close.unionByName(mirrored).select("_vid", "_vid2", "b_vid", "b_vid2", "b_w")
+    hot = materialize(hot)
+    small = is_bounded(hot, DEFAULT_MAX_BROADCAST_ROWS)
+    buckets = F.coalesce(F.col("_s"), F.lit(1))
+    b = lookup_join(b, hot, keys, broadcast=small).withColumn("_salt", F.pmod(F.xxhash64("b_vid", "b_vid2"), buckets).cast("int")).drop("_s")
+    a = lookup_join(a, hot, keys, broadcast=small).withColumn("_salt", F.explode(F.sequence(F.lit(0), buckets - 1))).drop("_s")
+    slots = parallelism(left.sparkSession)
+    joined = a.repartition(slots, *keys, "_salt").join(b.repartition(slots, *keys, "_salt"), [*keys, "_salt"])
+    d2 = _squared_distance(cols)
+    return joined.where(d2 <= F.lit(eps * eps)).select("_vid", "_vid2", "b_vid", "b_vid2", "b_w", "b_min_id", d2.alias("_d2"))
+
+
+def _with_small_cells(vectors: DataFrame, cols: Sequence[str], eps: float, min_samples: int) -> DataFrame:
+    """``vectors`` with ``_home``, the smallest id of their small cell, where that cell alone makes them core; else null."""
+    width = eps / math.sqrt(len(cols)) * (1 - 1e-9)
+    cell = [F.floor(F.col(c) / F.lit(width)) for c in cols]
+    placed = vectors.select("*", F.xxhash64(*cell).alias("_s1"), F.hash(*cell).alias("_s2"))
+    full = placed.groupBy("_s1", "_s2").agg(F.sum("_w").alias("_n"), F.min("_min_id").alias("_home"))
+    return lookup_join(placed, full.where(F.col("_n") >= min_samples).drop("_n"), ["_s1", "_s2"]).drop("_s1", "_s2")
 
 
 def classify_vectors(vectors: DataFrame, cols: Sequence[str], eps: float = DEFAULT_EPS,
                      min_samples: int = DEFAULT_MIN_SAMPLES, grid_dims: int = DEFAULT_GRID_DIMS,
                      dims: Sequence[str] | None = None) -> DataFrame:
-    """Point type of each collapsed vector: (_vid, _vid2, point_type).
-
-    The neighbour pairs (only pairs within eps survive the distance filter)
-    are kept and read twice: once for the weighted neighbour counts, once to
-    find non-core points with a core neighbour.
-    """
+    """``vectors`` with their ``point_type`` and ``_home`` (see ``_with_small_cells``)."""
     dims = grid_dimensions(vectors, cols, eps, grid_dims) if dims is None else list(dims)
-    pairs = materialize(self_pairs(vectors, cols, dims, eps))
-    counts = pairs.groupBy("_vid", "_vid2").agg(F.sum("b_w").alias("_nb"))
-    flagged = vectors.select("_vid", "_vid2").join(counts, ["_vid", "_vid2"], "left").select(
-        "_vid", "_vid2", (F.coalesce(F.col("_nb"), F.lit(0)) >= F.lit(min_samples)).alias("_core")
-    )
-    core_ids = flagged.where("_core").select(F.col("_vid").alias("b_vid"), F.col("_vid2").alias("b_vid2"))
-    near_core = (
-        pairs.join(core_ids, ["b_vid", "b_vid2"], "left_semi").select("_vid", "_vid2").distinct()
-        .withColumn("_near_core", F.lit(True))
-    )
-    typed = flagged.join(near_core, ["_vid", "_vid2"], "left")
-    point_type = (
-        F.when(F.col("_core"), F.lit("core"))
-        .when(F.col("_near_core").isNotNull(), F.lit("border"))
-        .otherwise(F.lit("noise"))
-    )
-    return typed.select("_vid", "_vid2", point_type.alias("point_type"))
+    placed = materialize(_with_small_cells(vectors, cols, eps, min_samples))
+    core, rest = [placed.where(F.col("_home").isNotNull())], placed.where(F.col("_home").isNull())
+    for reach in (0, 1):
+        counts = near(rest, placed, cols, dims, eps, reach).groupBy("_vid", "_vid2").agg(F.sum("b_w").alias("_n"))
+        counted = materialize(rest.join(counts, ["_vid", "_vid2"], "left"))
+        enough = F.coalesce(F.col("_n"), F.lit(0)) >= min_samples
+        core.append(counted.where(enough).drop("_n"))
+        rest = counted.where(~enough).drop("_n")
+    core = reduce(DataFrame.unionByName, core)
+    border = near(rest, core, cols, dims, eps).select("_vid", "_vid2", F.lit("border").alias("point_type")).distinct()
+    others = rest.join(border, ["_vid", "_vid2"], "left").withColumn("point_type", F.coalesce("point_type", F.lit("noise")))
+    return core.withColumn("point_type", F.lit("core")).unionByName(others)
 
 
 def point_types(points: DataFrame, cols: Sequence[str], id_col: str = "customer_id",
@@ -228,8 +173,8 @@ def point_types(points: DataFrame, cols: Sequence[str], id_col: str = "customer_
                 grid_dims: int = DEFAULT_GRID_DIMS) -> DataFrame:
     """(id, point_type, dbscan_anomaly) for every row of ``points``; noise is the anomaly."""
     vectors = materialize(collapse(points, cols, id_col))
-    types = classify_vectors(vectors, cols, eps, min_samples, grid_dims)
-    keyed = points.select(id_col, *_vid(cols))
+    types = classify_vectors(vectors, cols, eps, min_samples, grid_dims).select("_vid", "_vid2", "point_type")
+    keyed = points.select(id_col, *vector_ids(cols))
     out = keyed.join(types, ["_vid", "_vid2"], "inner")
     return out.select(id_col, "point_type", (F.col("point_type") == "noise").alias("dbscan_anomaly"))
 
@@ -246,43 +191,26 @@ def clusters(points: DataFrame, cols: Sequence[str], id_col: str = "customer_id"
     """
     vectors = materialize(collapse(points, cols, id_col))
     dims = grid_dimensions(vectors, cols, eps, grid_dims)
-    types = classify_vectors(vectors, cols, eps, min_samples, grid_dims, dims=dims)
-    typed = materialize(vectors.join(types, ["_vid", "_vid2"], "inner"))
-    core = typed.where(F.col("point_type") == "core")
-
-    # Core-core links, both directions present because the join is symmetric.
-    edges = neighbour_pairs(core, core, cols, dims, eps).where(
-        (F.col("_vid") != F.col("b_vid")) | (F.col("_vid2") != F.col("b_vid2"))
-    ).select("_vid", "_vid2", "b_vid", "b_vid2")
-    edges = materialize(edges)
-    labels = materialize(core.select("_vid", "_vid2", F.col("_min_id").alias("_label")))
-    while True:
-        incoming = edges.join(labels, ["_vid", "_vid2"], "inner").select(
-            F.col("b_vid").alias("_vid"), F.col("b_vid2").alias("_vid2"), F.col("_label").alias("_in")
-        )
-        best = incoming.groupBy("_vid", "_vid2").agg(F.min("_in").alias("_in"))
-        updated = labels.join(best, ["_vid", "_vid2"], "left").select(
-            "_vid", "_vid2", F.least(F.col("_label"), F.coalesce(F.col("_in"), F.col("_label"))).alias("_label"),
-            F.coalesce(F.col("_in") < F.col("_label"), F.lit(False)).alias("_changed"),
-        )
-        # Each round is checkpointed: lineage and plans stay one round deep.
-        updated = materialize(updated)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.select("_vid", "_vid2", "_label")
-        if changed == 0:
-            break
+    typed = materialize(classify_vectors(vectors, cols, eps, min_samples, grid_dims, dims=dims))
+    core = typed.where(F.col("point_type") == "core").withColumn("_min_id", F.coalesce("_home", "_min_id"))
+
+    # Core points are linked by the names of their small cells, so a dense region gives few links.
+    names = core.select("_vid", "_vid2", F.col("_min_id").alias("_name"))
+    links = near(core, core, cols, dims, eps).join(names, ["_vid", "_vid2"]).select("_name", "b_min_id").distinct()
+    found = connected_components(links)
+    labels = materialize(names.join(found.withColumnRenamed("node", "_name"), "_name", "left").select(
+        "_vid", "_vid2", F.coalesce("component", "_name").alias("_label")))
 
     border = typed.where(F.col("point_type") == "border")
-    core_labelled = core.join(labels, ["_vid", "_vid2"], "inner")
     nearest = (
-        neighbour_pairs(border, core_labelled, cols, dims, eps)
+        near(border, core, cols, dims, eps)
         .join(labels.select(F.col("_vid").alias("b_vid"), F.col("_vid2").alias("b_vid2"), "_label"),
               ["b_vid", "b_vid2"], "inner")
         .groupBy("_vid", "_vid2")
         .agg(F.min_by("_label", F.struct("_d2", "_label")).alias("_label"))
     )
     vec_labels = labels.unionByName(nearest)
-    keyed = points.select(id_col, *_vid(cols))
+    keyed = points.select(id_col, *vector_ids(cols))
     out = (
         keyed.join(typed.select("_vid", "_vid2", "point_type"), ["_vid", "_vid2"], "inner")
         .join(vec_labels, ["_vid", "_vid2"], "left")

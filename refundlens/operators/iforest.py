@@ -1,10 +1,10 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008) grown and applied on Spark.
 
-* Sampling: a pool of rows is drawn with ``exact_sample`` (bounded size),
-  then tree t takes the psi = min(max_samples, N) pool rows with the
-  smallest hash of (seed, t, id).  Every tree's sample is a uniform draw
-  without replacement; with the default pool of n_trees * psi rows two
-  trees share about psi^2 / pool rows.
+* Sampling: one scan keeps a row for tree t when its hash of (seed, t, id) is
+  under a threshold that passes slightly more than psi = min(max_samples, N)
+  rows, and each tree takes the psi rows with the smallest hashes.  Every
+  tree's sample is a uniform draw without replacement from all rows,
+  independent of the other trees.
 * Growing: one pandas group per tree (psi rows), so each task is bounded.
   A node splits a random non-constant feature at a uniform point between
   the node's minimum and maximum, to depth ceil(log2 psi).
@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from refundlens.functions.exprs import avg_path_length, uniform_key
 from refundlens.operators.quantiles import exact_percentiles
-from refundlens.operators.sampling import exact_sample
+from refundlens.operators.sampling import key_threshold
 from refundlens.session import materialize, parallelism, ship_package
 
 NODE_SCHEMA = T.StructType(
@@ -93,19 +93,28 @@ def _grower(cols: Sequence[str], seed: int, max_depth: int):
     return grow
 
 
+def tree_samples(points: DataFrame, id_col: str, n_trees: int, psi: int, seed: int, total: int) -> DataFrame:
+    """``psi`` rows of ``points`` for each ``tree``, with their ``_rank`` by hash."""
+    share = (psi + 8.0 * math.sqrt(psi) + 64.0) / total if total else 1.0
+    trees = F.sequence(F.lit(0), F.lit(n_trees - 1))
+    while True:
+        limit = F.lit(key_threshold(min(1.0, share)))
+        chosen = trees if share >= 1.0 else F.filter(trees, lambda t: uniform_key(seed, t, F.col(id_col)) < limit)
+        drawn = materialize(points.select("*", F.explode(chosen).alias("tree")))
+        if share >= 1.0 or drawn.groupBy("tree").count().where(F.col("count") >= psi).count() == n_trees:
+            break
+        share *= 2.0
+    w = Window.partitionBy("tree").orderBy(uniform_key(seed, F.col("tree"), F.col(id_col)), id_col)
+    return drawn.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= psi)
+
+
 def fit_forest(points: DataFrame, cols: Sequence[str], id_col: str = "customer_id", n_trees: int = 100,
-               max_samples: int = 256, seed: int = 42, pool_size: int | None = None,
-               total: int | None = None) -> tuple[DataFrame, int]:
+               max_samples: int = 256, seed: int = 42, total: int | None = None) -> tuple[DataFrame, int]:
     """Grow the forest; returns (nodes DataFrame, psi)."""
     ship_package(points.sparkSession)
     total = points.count() if total is None else total
     psi = max(1, min(max_samples, total))
-    pool_n = pool_size or n_trees * psi
-    pool = exact_sample(points.select(id_col, *cols), pool_n, seed, id_col, total=total)
-    trees = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree")
-    per_tree = pool.select("*", trees).withColumn("_k", uniform_key(seed, F.col("tree"), F.col(id_col)))
-    w = Window.partitionBy("tree").orderBy("_k", id_col)
-    samples = per_tree.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= psi)
+    samples = tree_samples(points.select(id_col, *cols), id_col, n_trees, psi, seed, total)
     max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
     slots = parallelism(points.sparkSession)
     nodes = samples.select("tree", "_rank", *cols).repartition(slots, "tree").groupBy("tree").applyInPandas(
@@ -128,7 +137,7 @@ def _forest_arrays(nodes_pdf: pd.DataFrame, n_trees: int) -> dict[str, np.ndarra
         "left": np.where(left >= 0, left + off, -1).astype(np.int64),
         "right": np.where(right >= 0, right + off, -1).astype(np.int64),
         "path": nodes_pdf["path"].to_numpy().astype(np.float64),
-        "roots": offsets.astype(np.int64),
+        "roots": offsets[sizes > 0].astype(np.int64),
     }
 
 
@@ -166,13 +175,12 @@ def forest_scorer(forest_b, psi: int, cols: Sequence[str], max_depth: int):
     return score
 
 
-def add_scores(points: DataFrame, cols: Sequence[str], id_col: str = "customer_id", n_trees: int = 100,
-               max_samples: int = 256, seed: int = 42, total: int | None = None) -> DataFrame:
-    """``points`` with an ``anomaly_score`` column from a forest grown on them."""
-    nodes, psi = fit_forest(points, cols, id_col, n_trees, max_samples, seed, total=total)
+def apply_forest(points: DataFrame, cols: Sequence[str], nodes: DataFrame, psi: int, n_trees: int) -> DataFrame:
+    """``points`` with the ``anomaly_score`` that the forest of ``nodes`` gives them."""
     # Bounded by construction: n_trees * (2 psi - 1) rows.
     forest = _forest_arrays(nodes.toPandas(), n_trees)
     spark = points.sparkSession
+    ship_package(spark)
     forest_b = spark.sparkContext.broadcast(forest)
     max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
     schema = T.StructType(points.schema.fields + [T.StructField("anomaly_score", T.DoubleType())])
@@ -180,16 +188,23 @@ def add_scores(points: DataFrame, cols: Sequence[str], id_col: str = "customer_i
     return spread.mapInPandas(forest_scorer(forest_b, psi, cols, max_depth), schema)
 
 
+def quantile_cut(scored: DataFrame, contamination: float = 0.1, score_col: str = "anomaly_score") -> float | None:
+    """The exact (1 - contamination) quantile of the scores; null without any."""
+    row = exact_percentiles(scored, score_col, [1.0 - contamination], names=["_cut"]).select("_cut").first()
+    return None if row is None else row["_cut"]
+
+
 def flag_top(scored: DataFrame, contamination: float = 0.1, score_col: str = "anomaly_score",
              out: str = "isolation_anomaly") -> DataFrame:
     """Flag rows scoring strictly above the exact (1 - contamination) quantile."""
-    row = exact_percentiles(scored, score_col, [1.0 - contamination], names=["_cut"]).select("_cut").first()
-    cut = F.lit(None if row is None else row["_cut"]).cast("double")
+    cut = F.lit(quantile_cut(scored, contamination, score_col)).cast("double")
     return scored.withColumn(out, F.coalesce(F.col(score_col) > cut, F.lit(False)))
 
 
 def isolation_forest(points: DataFrame, cols: Sequence[str], id_col: str = "customer_id", n_trees: int = 100,
                      max_samples: int = 256, contamination: float = 0.1, seed: int = 42) -> DataFrame:
     """(id, anomaly_score, isolation_anomaly) for every row of ``points``."""
-    scored = materialize(add_scores(points.select(id_col, *cols), cols, id_col, n_trees, max_samples, seed))
+    points = points.select(id_col, *cols)
+    nodes, psi = fit_forest(points, cols, id_col, n_trees, max_samples, seed)
+    scored = materialize(apply_forest(points, cols, nodes, psi, n_trees))
     return flag_top(scored, contamination).select(id_col, "anomaly_score", "isolation_anomaly")

@@ -21,7 +21,8 @@ _SPAN = 2**64
 _MIN = -(2**63)
 
 
-def _threshold(fraction: float) -> int:
+def key_threshold(fraction: float) -> int:
+    """The value that a uniform 64-bit key stays below with probability ``fraction``."""
     return min(2**63 - 1, _MIN + int(fraction * _SPAN))
 
 
@@ -37,7 +38,7 @@ def exact_sample(df: DataFrame, n: int, seed: int = 42, key: str = "customer_id"
         if fraction >= 1.0:
             cand = keyed
             break
-        cand = keyed.where(F.col("_h") < F.lit(_threshold(fraction)))
+        cand = keyed.where(F.col("_h") < F.lit(key_threshold(fraction)))
         if cand.count() >= n:
             break
         fraction = min(1.0, fraction * 2.0)

@@ -42,14 +42,14 @@ def _lit(v: float | None) -> Column:
 
 
 def with_scaled(df: DataFrame, cols: Sequence[str] = FEATURES, m: dict | None = None) -> DataFrame:
-    """Add ``s_<col>`` = (x - mean) / population sd; 0 for a constant column."""
+    """Add ``s_<col>`` = (x - mean) / population sd; only x - mean where the sd is 0."""
     m = moments(df, cols) if m is None else m
     scaled = []
     for i, (c, name) in enumerate(zip(cols, scaled_names(cols))):
         mean, sd = m[f"m{i}"], m[f"s{i}"]
         x = F.col(c).cast("double")
-        if sd is None or sd == 0.0:
-            scaled.append(F.lit(0.0).alias(name))
+        if not sd:
+            scaled.append((x - _lit(mean)).alias(name))
         else:
             scaled.append(((x - _lit(mean)) / _lit(sd)).alias(name))
     return df.select("*", *scaled)

@@ -9,16 +9,19 @@ scores, so rerunning a report never refits a detector.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from refundlens import __version__
 from refundlens.operators import dbscan, evaluation, iforest, scoring
 from refundlens.operators import features as feat
 from refundlens.operators.features import FEATURES, FeatureParams
+from refundlens.operators.saved_detectors import fit_detectors, score_with
 from refundlens.operators.sampling import exact_sample as draw_exact_sample
 from refundlens.operators.scoring import DetectorParams
 from refundlens.operators.vectors import assemble, scaled_names, standardize, with_scaled, zscores
@@ -169,3 +172,21 @@ def composite_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored table: 15 features, three votes, fraud score and labels."""
     return run_scoring(spark, data_dir).scored
+
+
+def score_new_customers(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2025, 1, 1),
+                        detectors: str | None = None) -> DataFrame:
+    """Flags and fraud score of the customers whose first order is not before ``cutoff``.
+
+    The detectors are those saved in the folder ``detectors``.  Without one,
+    they are fitted on the orders and returns before the cutoff and saved in a
+    new folder first; the scores then come from the saved files.
+    """
+    t = load_shop_tables(spark, data_dir)
+    orders = t.orders.where(F.col("order_date") < F.lit(cutoff))
+    if detectors is None:
+        detectors = new_attempt(f"{shared_dir(spark)}/refundlens/detectors")
+        before = t.replace(orders=orders, returns=t.returns.where(F.col("return_date") < F.lit(cutoff)))
+        fit_detectors(materialize(feat.engineer_features(before)), detectors)
+    new = feat.engineer_features(t).join(orders.select("customer_id").distinct(), "customer_id", "left_anti")
+    return score_with(spark, detectors, new)
