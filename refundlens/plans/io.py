@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from refundlens.operators import marketplace as mkt
+from refundlens.operators.cleaning import write_clean
 from refundlens.plans.scoring import score_tables
 from refundlens.sources.csv import write_csv
-from refundlens.sources.storage import input_fingerprint, new_attempt, remember, shared_dir, write_mode
+from refundlens.sources.storage import output_folder, publish, remember, write_mode
 from refundlens.sources.tables import load_shop_tables as read_shop_tables
 from refundlens.sources.tables import (
-    MKT_FILES,
     SHOP_FILES,
     load_marketplace,
     read_frame,
@@ -27,37 +27,50 @@ def load_shop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(t.items(), SHOP_FILES)
 
 
-def _output_dir(spark: SparkSession, kind: str, data_dir: str, files: dict[str, str]) -> str:
-    """A new folder for this run's output of ``kind`` under the shared folder."""
-    key = input_fingerprint([table_path(os.path.abspath(data_dir), f) for f in files.values()], kind)
-    return new_attempt(f"{shared_dir(spark)}/refundlens/{kind}/{key}")
+def _write(spark: SparkSession, tables: list[tuple[str, DataFrame]], names: dict[str, str], folder: str, fmt: str) -> DataFrame:
+    """Write tables under the names that ``load_shop_tables`` reads; one row per table with the rows written."""
+    for key, df in tables:
+        path = table_path(folder, SHOP_FILES[key], fmt)
+        if fmt == "csv":
+            write_csv(df, path)
+        else:
+            df.write.mode(write_mode(path)).parquet(path)
+            remember(path)
+    return row_counts([(key, read_frame(spark, table_path(folder, SHOP_FILES[key], fmt), fmt)) for key, _ in tables], names)
+
+
+def _publish(spark: SparkSession, kind: str, data_dir: str, output: str | None, write: Callable[[str], DataFrame]) -> DataFrame:
+    """Let ``write`` fill the folder ``output``, or replace what earlier runs of the job published for ``data_dir``."""
+    if output:
+        return write(output)
+    written = []
+    publish(spark, output_folder(spark, kind, data_dir), lambda folder: written.append(write(folder)))
+    return written[0]
 
 
 def export_shop_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the four shop tables as headed UTF-8 CSV; one row per table with rows written."""
-    output = output or _output_dir(spark, "csv_export", data_dir, SHOP_FILES)
-    t = read_shop_tables(spark, data_dir)
-    for key, df in t.items():
-        write_csv(df, f"{output}/{SHOP_FILES[key]}")
-    written = [(key, read_frame(spark, f"{output}/{SHOP_FILES[key]}", "csv")) for key, _ in t.items()]
-    return row_counts(written, SHOP_FILES)
+    tables = read_shop_tables(spark, data_dir).items()
+    return _publish(spark, "csv_export", data_dir, output, lambda folder: _write(spark, tables, SHOP_FILES, folder, "csv"))
 
 
 def normalize_marketplace_export(spark: SparkSession, data_dir: str, output: str | None = None,
                                  fmt: str = "parquet") -> DataFrame:
     """Normalise the raw export, write customers, products, orders and returns; report row counts."""
-    output = output or _output_dir(spark, "marketplace", data_dir, MKT_FILES)
-    tables = mkt.normalize(load_marketplace(spark, data_dir))
-    names = {k: k for k, _ in tables.items()}
-    for key, df in tables.items():
-        path = f"{output}/{key}"
-        if fmt == "csv":
-            write_csv(df, path)
-        else:
-            df.write.mode(write_mode(path)).parquet(path)
-            remember(path)
-    written = [(key, read_frame(spark, f"{output}/{key}", fmt)) for key, _ in tables.items()]
-    return row_counts(written, names)
+    tables = mkt.normalize(load_marketplace(spark, data_dir)).items()
+    names = {k: k for k, _ in tables}
+    return _publish(spark, f"marketplace_{fmt}", data_dir, output, lambda folder: _write(spark, tables, names, folder, fmt))
+
+
+def clean_shop_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the cleaned shop tables, with returns without an order apart; one row per table with what was done.
+
+    ``load_shop_tables`` reads the result from the folder ``output``.
+    """
+    tables = read_shop_tables(spark, data_dir)
+    reports = []
+    publish(spark, output or output_folder(spark, "cleaned", data_dir), lambda folder: reports.extend(write_clean(tables, folder)))
+    return spark.createDataFrame(reports, "table string, rows long, respelled long, copies long, quarantined long, written long")
 
 
 def marketplace_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +112,11 @@ def marketplace_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_marketplace_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Normalise the raw export and score its customers in one plan; writes the scored table."""
-    output = output or _output_dir(spark, "marketplace_scored", data_dir, MKT_FILES)
-    tables = mkt.as_canonical(mkt.normalize(load_marketplace(spark, data_dir)))
-    score_tables(tables).write.mode(write_mode(output)).parquet(output)
-    remember(output)
-    return spark.read.parquet(output)
+    scored = score_tables(mkt.as_canonical(mkt.normalize(load_marketplace(spark, data_dir))))
+
+    def write(folder: str) -> DataFrame:
+        scored.write.mode(write_mode(folder)).parquet(folder)
+        remember(folder)
+        return spark.read.parquet(folder)
+
+    return _publish(spark, "marketplace_scored", data_dir, output, write)

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refundlens import __version__
+from refundlens.functions.exprs import DEFAULT_THRESHOLD
 from refundlens.operators import dbscan, evaluation, iforest, scoring
 from refundlens.operators import features as feat
 from refundlens.operators.features import FEATURES, FeatureParams
@@ -26,7 +26,9 @@ from refundlens.operators.sampling import exact_sample as draw_exact_sample
 from refundlens.operators.scoring import DetectorParams
 from refundlens.operators.vectors import assemble, scaled_names, standardize, with_scaled, zscores
 from refundlens.sources.storage import (
+    absolute,
     complete_attempt,
+    current_version,
     input_fingerprint,
     mark_complete,
     new_attempt,
@@ -56,7 +58,8 @@ def _shop_paths(data_dir: str) -> list[str]:
 
 def scored_key(spark: SparkSession, data_dir: str, fp: FeatureParams, dp: DetectorParams) -> str:
     """Folder of the scored tables of these inputs, parameters and code."""
-    key = input_fingerprint(_shop_paths(os.path.abspath(data_dir)), repr((fp, dp, __version__)))
+    data_dir = current_version(spark, data_dir) or data_dir
+    key = input_fingerprint(spark, _shop_paths(absolute(data_dir)), repr((fp, dp, __version__)))
     return f"{shared_dir(spark)}/refundlens/scored/{key}"
 
 
@@ -86,11 +89,23 @@ def scored_location(spark: SparkSession, data_dir: str, fp: FeatureParams = Feat
     scored = score_tables(load_shop_tables(spark, data_dir), fp, dp)
     scored.write.mode(write_mode(path)).parquet(path)
     remember(path)
+    write_report(spark, path)
     if output is None:
         mark_complete(spark, key, path)
     return path
 
 
+def write_report(spark: SparkSession, path: str, top_n: int = 10, threshold: float = DEFAULT_THRESHOLD) -> None:
+    """Write the highest-scored customers and the detector metrics beside the scores, as ``_report/top`` and ``_report/metrics``.
+
+    Readers of the scored table skip the folder, as its name starts with an underscore.
+    """
+    scored = spark.read.parquet(path)
+    metrics = evaluation.detector_metrics(scored).unionByName(evaluation.composite_metrics(scored, threshold))
+    for name, table in (("top", evaluation.top_suspicious(scored, top_n)), ("metrics", metrics)):
+        table.coalesce(1).write.mode(write_mode(path)).parquet(f"{path}/_report/{name}")
+
+
 def scored_table(spark: SparkSession, data_dir: str, fp: FeatureParams = FeatureParams(),
                  dp: DetectorParams = DetectorParams(), refresh: bool = False,
                  output: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -40,12 +41,9 @@ def shared_dir(spark: SparkSession) -> str:
     raise SharedFolderError("set spark.checkpoint.dir to a shared folder (HDFS, object store) for written tables")
 
 
-def _local_path(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+def absolute(path: str) -> str:
+    """A path that means the same everywhere: addresses of any file system stay, local paths become absolute."""
+    return path if "://" in path or path.startswith("file:") else os.path.abspath(path)
 
 
 _CODE_KEY: list[str] = []
@@ -66,19 +64,43 @@ def code_fingerprint() -> str:
     return _CODE_KEY[0]
 
 
-def input_fingerprint(paths: list[str], extra: str = "") -> str:
-    """A key for a set of inputs and this code: paths, local sizes and times, and the code hash."""
-    h = hashlib.sha1(extra.encode())
-    h.update(code_fingerprint().encode())
-    for p in paths:
-        h.update(p.encode())
-        local = _local_path(p)
-        if local and os.path.exists(local):
-            for root, _dirs, files in os.walk(local) if os.path.isdir(local) else [(os.path.dirname(local), [], [os.path.basename(local)])]:
-                for f in sorted(files):
-                    st = os.stat(os.path.join(root, f))
-                    h.update(f"{f}:{st.st_size}:{st.st_mtime_ns}".encode())
-    return h.hexdigest()[:16]
+def input_fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:
+    """A key for a set of inputs and this code: paths, sizes and times of all their files, and the code hash.
+
+    Spark lists the files, so the key follows changes on any storage.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select("path", "length", "modificationTime")
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("*"))).first()
+    return hashlib.sha1(repr((extra, code_fingerprint(), sorted(paths), tuple(state))).encode()).hexdigest()[:16]
+
+
+def output_folder(spark: SparkSession, kind: str, source: str) -> str:
+    """The folder under the shared folder where all runs of one job over one source publish their output."""
+    return f"{shared_dir(spark)}/refundlens/{kind}/{hashlib.sha1(absolute(source).encode()).hexdigest()[:16]}"
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """Where the tables last published in ``folder`` are; None if nothing was published there."""
+    try:
+        last = spark.read.parquet(f"{folder}/manifest").orderBy(F.desc("version"), "path").limit(1).collect()
+    except AnalysisException:
+        return None
+    return f"{folder}/{last[0]['path']}" if last else None
+
+
+def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new version of ``folder``, then make it the current one.
+
+    One line of the manifest replaces all tables of the earlier version at
+    once.  Until then, and after a failure, readers see the earlier version.
+    """
+    folder = folder.rstrip("/")
+    rows = spark.read.parquet(f"{folder}/manifest").agg(F.max("version")).first() if current_version(spark, folder) else None
+    path = f"versions/{uuid.uuid4().hex}"
+    write(f"{folder}/{path}")
+    line = spark.createDataFrame([((rows[0] if rows else 0) + 1, path)], "version long, path string")
+    line.coalesce(1).write.mode("append").parquet(f"{folder}/manifest")
+    return f"{folder}/{path}"
 
 
 # Output folders written by this process.  Only these may be replaced: a job

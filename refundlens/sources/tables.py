@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from refundlens.sources import schemas
+from refundlens.sources.storage import current_version
 
 # Text that spreadsheet exports use for a missing value in a typed column.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "None", "none", "null", "NULL")
@@ -144,8 +145,12 @@ def load_shop_tables(
     fmt: str = "parquet",
     files: dict[str, str] | None = None,
 ) -> ShopTables:
-    """Read the four shop tables of ``data_dir`` with their declared schemas."""
+    """Read the four shop tables of ``data_dir`` with their declared schemas.
+
+    In a folder where a job publishes its output, these are the tables it last published.
+    """
     files = files or SHOP_FILES
+    data_dir = current_version(spark, data_dir) or data_dir
     frames = {}
     for name, schema in schemas.SHOP_SCHEMAS.items():
         raw = read_frame(spark, table_path(data_dir, files[name], fmt), fmt)

@@ -26,7 +26,6 @@ and stop; run them again (or on a schedule) to pick up new files.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -39,7 +38,7 @@ from refundlens.operators import features as feat
 from refundlens.operators.joins import is_bounded
 from refundlens.plans.scoring import scored_table
 from refundlens.sources import schemas
-from refundlens.sources.storage import input_fingerprint, shared_dir
+from refundlens.sources.storage import absolute, output_folder
 from refundlens.sources.tables import MKT_FILES, SHOP_FILES, load_shop_tables
 
 BROADCAST_ROWS = 500_000
@@ -62,10 +61,17 @@ def file_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTyp
     return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
+# Part of the name of every checkpoint; raise it when a job's state changes its form.
+STATE_FORMAT = 2
+
+
 def run_folder(spark: SparkSession, job: str, source_dir: str, names: list[str]) -> str:
-    """Checkpoints and sinks of ``job`` for a source folder, under the shared folder."""
-    key = input_fingerprint([os.path.abspath(source_dir)] + names, job)
-    return f"{shared_dir(spark)}/refundlens/streams/{job}/{key}"
+    """Checkpoints and sinks of ``job`` for a source folder, under the shared folder.
+
+    The name depends on the job and its source alone, so a later run takes up
+    where the last one stopped and reads only the files that came since.
+    """
+    return output_folder(spark, f"streams/{job}/format-{STATE_FORMAT}", "/".join([absolute(source_dir), *names]))
 
 
 def changelog_writer(path: str):

@@ -63,9 +63,10 @@ def test_export_job_reports_rows(spark, sf0001):
     got = {r["table"]: r["rows"] for r in io.export_shop_tables(spark, sf0001, output=out).collect()}
     for name, n in got.items():
         assert n == spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).count()
-    back = read_csv(spark, os.path.join(out, "shop_orders"), schemas.ORDERS)
+    back = read_csv(spark, os.path.join(out, "shop_orders.csv"), schemas.ORDERS)
     orig = load_shop_tables(spark, sf0001).orders
     assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
+    assert load_shop_tables(spark, out, "csv").returns.exceptAll(load_shop_tables(spark, sf0001).returns).count() == 0
 
 
 def test_marketplace_load_requires_every_table(spark):
