@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refundlens.session import materialize
+from refundlens.sources.storage import new_attempt, shared_dir
 
 #: Nodes under one parent.
 ARITY = 3
@@ -37,13 +37,25 @@ def leaf(*columns: Column | str) -> Column:
     return digest(*(field(c) for c in columns))
 
 
+def _write(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    A checkpoint would carry along what the planner has inferred about the
+    columns.  That doubles with every level and fills the driver's memory.
+    """
+    spark = df.sparkSession
+    path = new_attempt(f"{shared_dir(spark)}/merkle")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _number(nodes: DataFrame, order: list[str]) -> DataFrame:
     """``nodes`` with their index ``i`` within ``grp`` by ``order``, and the size ``n`` of the group.
 
     The sort is global, so a group of any size spreads over many tasks.
     """
-    placed = materialize(nodes.repartitionByRange("grp", *order).sortWithinPartitions("grp", *order)
-                         .withColumn("at", F.monotonically_increasing_id()).withColumn("part", F.shiftright("at", 33)))
+    placed = _write(nodes.repartitionByRange("grp", *order).sortWithinPartitions("grp", *order)
+                    .withColumn("at", F.monotonically_increasing_id()).withColumn("part", F.shiftright("at", 33)))
     runs = placed.groupBy("grp", "part").agg(F.min("at").alias("first"), F.count("*").alias("rows"))
     group = Window.partitionBy("grp")
     earlier = F.sum("rows").over(group.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
@@ -85,22 +97,25 @@ def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
 
 def grow(leaves: DataFrame, order: list[str], arity: int = ARITY) -> Forest:
     """Build the trees over ``leaves`` (``grp``, not null; ``node``, the digest; ``row``, a struct), ordered by ``order``."""
-    leaves = materialize(_number(leaves, order))
+    leaves = _write(_number(leaves, order))
     nodes = leaves.select("grp", "i", "n", "node")
     largest = nodes.agg(F.max("n")).first()[0] or 0
     levels, tops = [], nodes.where("n = 1").select("grp", "node", F.lit(0).alias("level"))
     while largest > 1:
-        level = materialize(_with_siblings(nodes.where("n > 1"), arity))
+        level = _write(_with_siblings(nodes.where("n > 1"), arity))
         levels.append(level)
         nodes = (level.where(F.col("i") % arity == 0)
                  .select("grp", F.floor(F.col("i") / arity).alias("i"), F.ceil(F.col("n") / arity).alias("n"), digest("node", "after").alias("node")))
         tops = tops.union(nodes.where("n = 1").select("grp", "node", F.lit(len(levels))))
         largest = -(-largest // arity)
-    return Forest(leaves, levels, materialize(tops))
+    return Forest(leaves, levels, _write(tops))
 
 
 def _descend(forest: Forest, starts: DataFrame, arity: int) -> DataFrame:
-    """Carry the ``path`` and other columns of ``starts`` (one row for each top, with its ``level``) down to the leaves."""
+    """Carry the ``path`` and other columns of ``starts`` (one row for each top, with its ``level``) down to the leaves.
+
+    Every level but the lowest is written before the next one reads it, which keeps the plans as small as one join.
+    """
     carried = [c for c in starts.columns if c not in ("grp", "level", "path")]
 
     def tops(level: int) -> DataFrame:
@@ -109,7 +124,7 @@ def _descend(forest: Forest, starts: DataFrame, arity: int) -> DataFrame:
     paths = tops(len(forest.levels))
     for height in reversed(range(len(forest.levels))):
         nodes = forest.levels[height].withColumn("parent", F.floor(F.col("i") / arity))
-        below = nodes.join(paths.withColumnRenamed("i", "parent"), ["grp", "parent"])
+        below = nodes.join(_write(paths).withColumnRenamed("i", "parent"), ["grp", "parent"])
         paths = below.select("grp", "i", *carried, F.concat(F.array(F.struct("before", "after")), "path").alias("path")).union(tops(height))
     return paths
 
@@ -128,7 +143,7 @@ def prove(leaves: DataFrame, order: list[str], arity: int = ARITY) -> DataFrame:
     crown = grow(trees.tops.select(F.lit("").alias("grp"), "node", F.struct("grp", "level").alias("row")), ["row.grp"], arity)
     start = crown.tops.select("grp", "level", F.col("node").alias("root"), F.array().cast("array<struct<before: string, after: string>>").alias("path"))
     subroots = crown.leaves.select("i", "row.grp", "row.level", F.col("node").alias("subroot"))
-    starts = materialize(_descend(crown, start, arity).drop("grp").join(subroots, "i").drop("i"))
+    starts = _write(_descend(crown, start, arity).drop("grp").join(subroots, "i").drop("i"))
     return trees.leaves.join(_descend(trees, starts, arity), ["grp", "i"]).select("row.*", "subroot", "root", "path")
 
 
