@@ -5,8 +5,8 @@ array operations a word.  Tasks add equal fingerprints up, a shuffle adds up the
 tasks, and every fingerprint points at a document that holds it.  Only frequent
 phrases are read from the documents they point at.  There a second hash, summed
 over all occurrences, shows whether different phrases share the fingerprint;
-those are counted again by their text.  Longer phrases are counted only where all
-their word pairs are frequent.
+those are counted again by their text.  Word pairs are counted only where both
+words are frequent, longer phrases only where all their word pairs are.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refundlens.llm.textarrays import lower_ascii, mix, prefix_sums, span_hashes, text_blocks, window_hashes, word_spans
@@ -28,7 +28,7 @@ LONGEST, LEAST, TOP = 4, 30, 2000
 #: A phrase is part of a longer one that has at least this percentage of its occurrences.
 COVERED_PERCENT = 80
 #: Runs of words that a task gathers before it adds equal ones up.
-BUFFER = 1 << 22
+BUFFER = 1 << 21
 #: Bits of the filter that tasks hold: 8 MB.  More pairs than it can tell apart make it less selective, not wrong.
 FILTER_BITS = 26
 #: Phrases sent to every task to be looked up; more are joined by a shuffle.
@@ -97,21 +97,22 @@ def _add_up(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
                             pa.array(add(np.add, check) & 0xFFFFFFFF)], names=["print", "n", "row", "checks"])
 
 
-def _count_runs(batches: Iterator[pa.RecordBatch], sizes: range, pairs, bits: int) -> Iterator[pa.RecordBatch]:
+def _count_runs(batches: Iterator[pa.RecordBatch], sizes: range, known, known_size: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """Count runs of the given sizes whose shorter runs of ``known_size`` words all pass the filter ``known``."""
     parts, held = [], 0
     for batch in batches:
         row = np.array(batch.column(2))
         for start, runs in _blocks(batch, bits):
             own = row[start : start + len(runs.words)]
-            if pairs is None:
+            if known is None:
                 some = runs.words > 0
                 parts.append((runs.empty()[some], runs.words[some], own[some], np.zeros(some.sum(), np.int64)))
             else:
-                frequent = runs.whole(2) & _in_filter(pairs.value, runs.prints(2))
+                frequent = runs.whole(known_size) & _in_filter(known.value, runs.prints(known_size))
             for n in sizes:
                 keep = runs.whole(n)
-                if pairs is not None:
-                    for k in range(n - 1):
+                if known is not None:
+                    for k in range(n - known_size + 1):
                         keep &= frequent[k : k + len(keep)]
                 at = np.flatnonzero(keep)
                 parts.append((runs.prints(n)[at], np.ones(len(at), np.int64), own[runs.row[at]], (runs.checks(n)[at] >> np.uint64(32)).astype(np.int64)))
@@ -123,9 +124,14 @@ def _count_runs(batches: Iterator[pa.RecordBatch], sizes: range, pairs, bits: in
         yield _add_up(parts)
 
 
-def _frequent(texts: DataFrame, sizes: range, pairs, bits: int, least: int) -> DataFrame:
-    counted = texts.mapInArrow(partial(_count_runs, sizes=sizes, pairs=pairs, bits=bits), "print long, n long, row int, checks long")
-    return materialize(counted.groupBy("print").agg(F.sum("n").alias("n"), F.min("row").alias("row"), F.sum("checks").alias("checks")).where(F.col("n") >= least))
+def _sum_up(counted: DataFrame) -> DataFrame:
+    return counted.groupBy("print").agg(F.sum("n").alias("n"), F.min("row").alias("row"), F.sum("checks").alias("checks"))
+
+
+def _frequent(texts: DataFrame, sizes: range, shorter: DataFrame | None, shorter_size: int, bits: int, least: int) -> DataFrame:
+    known = None if shorter is None else _filter(shorter)
+    counted = texts.mapInArrow(partial(_count_runs, sizes=sizes, known=known, known_size=shorter_size, bits=bits), "print long, n long, row int, checks long")
+    return materialize(_sum_up(counted).where(F.col("n") >= least))
 
 
 def _filter(prints: DataFrame):
@@ -179,7 +185,7 @@ def _count_texts(batches: Iterator[pa.RecordBatch], longest: int, doubtful, bits
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, bits: int = 64) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of all phrases of at most ``longest`` words with at least ``least`` occurrences.
+    """``lang``, ``phrase`` and ``n`` of all phrases of at most ``longest`` words (2 at least) with at least ``least`` occurrences.
 
     Words are what spaces and tabs separate, A-Z lower-cased; a phrase never crosses ``. , ; : ! ?`` or a line end.
     Overlapping occurrences count.  The phrase ``""`` has the number of all words of the language.  ``bits`` is the
@@ -189,8 +195,10 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     texts = docs.select(F.xxhash64(lang).alias("seed"), "text", F.hash("doc_id", "text").alias("row"), lang.alias("lang"))
     narrow = texts.select("seed", "text", "row")
-    short = _frequent(narrow, range(1, min(2, longest) + 1), None, bits, least)
-    found = short.union(_frequent(narrow, range(3, longest + 1), _filter(short), bits, least)) if longest > 2 else short
+    words = _frequent(narrow, range(1, 2), None, 0, bits, least)
+    pairs = _frequent(narrow, range(2, 3), words, 1, bits, least)
+    # Phrases of different length may share a fingerprint, too.
+    found = materialize(_sum_up(words.union(pairs).union(_frequent(narrow, range(3, longest + 1), pairs, 2, bits, least))))
 
     wanted = found.groupBy("row").agg(F.collect_list(F.struct("print", "n", "checks")).alias("wanted"))
     pointed = texts.join(F.broadcast(wanted) if is_bounded(found, MAX_BROADCAST) else wanted, "row")
@@ -206,10 +214,6 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     return materialize(sure.union(again))
 
 
-def _part(first: Column | int, size: Column) -> Column:
-    return F.array_join(F.slice("words", first, size), " ")
-
-
 def _top(phrases: DataFrame, top: int) -> DataFrame:
     """The first ``top`` rows of each language with their ``rank``; slices of a language are cut first."""
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
@@ -227,19 +231,20 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, to
     the worst cut.  Phrases that mostly stand inside one longer phrase are left out.
     """
     counts = frequent_phrases(docs, longest, least)
-    phrases = counts.where("phrase != ''").withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words"))
+    phrases = counts.where("phrase != ''").withColumn("size", F.size(F.split("phrase", " ")))
     several = phrases.where("size > 1").withColumnRenamed("n", "a")
-    cut = several.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
-    for name, part in (("l", _part(1, F.col("k"))), ("r", _part(F.col("k") + 1, F.col("size") - F.col("k")))):
+    further = several.where("size > 2").withColumn("k", F.explode(F.sequence(F.lit(2), F.col("size") - 1)))
+    cut = materialize(several.withColumn("k", F.lit(1)).union(further))
+    for name, part in (("l", "substring_index(phrase, ' ', k)"), ("r", "substring_index(phrase, ' ', k - size)")):
         part_counts = phrases.select("lang", F.col("phrase").alias("part"), F.col("n").alias(name))
-        cut = lookup_join(cut.withColumn("part", part), part_counts, ["lang", "part"], "inner").drop("part")
+        cut = materialize(lookup_join(cut.withColumn("part", F.expr(part)), part_counts, ["lang", "part"], "inner").drop("part"))
     score = F.expr("(cast(2000000 as decimal(38, 0)) * a) div (l + r)")
     scored = cut.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("worst"))
 
-    size = F.explode(F.sequence(F.lit(2), F.col("size") - 1)).alias("part_size")
-    inner = several.where("size > 2").select("lang", "a", "words", "size", size)
-    inner = inner.select("*", F.explode(F.sequence(F.lit(1), F.col("size") - F.col("part_size") + 1)).alias("first"))
-    covered = inner.groupBy("lang", _part(F.col("first"), F.col("part_size")).alias("phrase")).agg(F.max("a").alias("longer"))
+    inner = several.where("size > 2").withColumn("part_size", F.explode(F.sequence(F.lit(2), F.col("size") - 1)))
+    inner = inner.withColumn("first", F.explode(F.sequence(F.lit(1), F.col("size") - F.col("part_size") + 1)))
+    part = F.array_join(F.slice(F.split("phrase", " "), F.col("first"), F.col("part_size")), " ")
+    covered = inner.groupBy("lang", part.alias("phrase")).agg(F.max("a").alias("longer"))
     kept = materialize(scored.join(covered, ["lang", "phrase"], "left").where(F.coalesce(F.col("longer"), F.lit(0)) * 100 < F.col("a") * COVERED_PERCENT)
                        .select("lang", "phrase", "a", "worst.l", "worst.r", "worst.score"))
     words = counts.where("phrase = ''").select("lang", "n")
