@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from refundlens.llm import embedding_dedup, ngram_join, substring_dedup
+from refundlens.llm import embedding_dedup, links, ngram_join, substring_dedup
 from refundlens.llm.components import connected_components
 
 WORDS = [f"w{k}" for k in range(400)]
@@ -46,6 +46,25 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert got == {i: (label[i], len(links[i])) for i in sets}
 
 
+def test_large_groups_give_few_edges_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(links, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(links, "MAX_TASKS", 3)
+    edges = {}
+    for n in (40, 80):
+        members = spark.createDataFrame([(k % 2, bytes([k]), 1 + k % 3, bytes([k // 10])) for k in range(n)], "grp int, node binary, copies long, payload binary")
+        found = links.linked_members(members, lambda a, b: np.array([[x == y for y in b] for x in a])).collect()
+        total = {k: sum(r.links for r in found if r.node == bytes([k])) for k in range(n)}
+        assert total == {k: sum(1 + j % 3 for j in range(n) if j != k and j % 2 == k % 2 and j // 10 == k // 10) for k in range(n)}
+        pairs = {(r.node[0], r.root[0]) for r in found if r.root is not None and r.root != r.node}
+        edges[n] = len(pairs)
+        group = list(range(n))
+        for _ in range(n):
+            for a, b in pairs:
+                group[a] = group[b] = min(group[a], group[b])
+        assert all(group[k] == k // 10 * 10 + k % 2 for k in range(n))
+    assert edges[80] <= 3 * edges[40]
+
+
 def test_one_of_each_group_stays(spark, texts):
     docs = spark.createDataFrame([*texts, texts[0]], "doc_id long, text string")
     kept = [r.doc_id for r in ngram_join.drop_near_duplicates(docs).collect()]
