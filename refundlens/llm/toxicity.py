@@ -95,7 +95,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 40, seed: int = 11) ->
     blocks, row = [], 0
     for n, buckets, passage, text in _passages(texts):
         order = np.argsort(passage, kind="stable")
-        buckets, passage = buckets[order].astype(np.int64), passage[order]
+        # Training keeps all of these: four bytes each.
+        buckets, passage = buckets[order].astype(np.int32), passage[order]
         cut = np.searchsorted(passage, np.arange(len(text) + 1))
         blocks.append((row, n, buckets, cut, text))
         row += n
