@@ -9,6 +9,7 @@ document is as toxic as its most toxic passage, however long it is.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,15 +18,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refundlens.llm.columns import append_from_text
-from refundlens.llm.textarrays import VISIBLE, lower_ascii, text_blocks, word_spans
+from refundlens.llm.textarrays import VISIBLE, lower_ascii, ragged_take, span_hashes, text_blocks, word_spans
 from refundlens.llm.training import held_out, lowest_hashes, texts_of
 
 THRESHOLD = 0.3
 #: Most labelled documents fetched to fit the model, for each class.
 SAMPLE_ROWS = 4_000
-PASSAGE_WORDS = 8
-GRAMS = (3, 4, 5)
+PASSAGE_WORDS = 3
+GRAMS = (3, 4, 5, 6)
 BUCKETS, WIDTH = 1 << 18, 8
+#: N-grams of fewer training texts have no weight: they would only tell these texts apart.
+LEAST_TEXTS = 5
+#: Texts of average toxicity added to those of every n-gram before its log odds are taken.
+PRIOR_TEXTS = 100
+#: Share of the toxic texts in the training loss.
+TOXIC_SHARE = 0.3
+#: Vectors begin at this multiple of their n-gram's log odds.
+FIRST_MARGIN = 3.0
+RATE = 0.03
 
 _MIX = np.uint32(2654435761)
 
@@ -56,17 +66,38 @@ def subwords(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[n
     return np.concatenate(buckets), np.concatenate(owner)
 
 
-def _passages(column: pa.Array):
-    """Blocks of texts as (number of texts, buckets, passage of each bucket, text of each passage)."""
+@dataclass
+class Passages:
+    """Texts cut into passages of words, with the n-grams of each distinct word held once."""
+
+    texts: int
+    word: np.ndarray  # distinct word of every place
+    begin: np.ndarray  # first place of every passage
+    text: np.ndarray  # text of every passage
+    hashes: np.ndarray  # distinct words
+    buckets: np.ndarray  # n-grams of the distinct words, word by word
+    size: np.ndarray  # n-grams of each distinct word
+
+    def sums(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sum of the weights of all n-grams of every passage, and how many these are."""
+        owner = np.repeat(np.arange(len(self.size)), self.size)
+        each = np.bincount(owner, weights[self.buckets], len(self.size))
+        return np.add.reduceat(each[self.word], self.begin), np.add.reduceat(self.size[self.word], self.begin)
+
+
+def passages(column: pa.Array) -> Iterator[Passages]:
+    """Blocks of texts, cut every few words."""
     for _, codes, rows in text_blocks(column):
         codes = lower_ascii(codes)
         starts, ends, first = word_spans(VISIBLE[codes], rows)
         count = np.diff(first)
         pieces = -(-count // PASSAGE_WORDS)
-        begin = np.cumsum(pieces) - pieces
-        passage = np.repeat(begin - 0, count) + (np.arange(len(starts)) - np.repeat(first[:-1], count)) // PASSAGE_WORDS
-        buckets, owner = subwords(codes, starts, ends) if len(starts) else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
-        yield len(rows) - 1, buckets, passage[owner], np.repeat(np.arange(len(rows) - 1), pieces)
+        text = np.repeat(np.arange(len(count)), pieces)
+        begin = first[:-1][text] + (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * PASSAGE_WORDS
+        hashes, one, word = np.unique(span_hashes(codes, starts, ends), return_index=True, return_inverse=True)
+        buckets, owner = subwords(codes, starts[one], ends[one]) if len(one) else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
+        order = np.argsort(owner, kind="stable")
+        yield Passages(len(count), word.astype(np.int32), begin, text, hashes, buckets[order], np.bincount(owner, minlength=len(one)))
 
 
 @dataclass
@@ -77,53 +108,73 @@ class ToxicityModel:
     def score(self, column: pa.Array) -> np.ndarray:
         """Probability of the most toxic passage; an empty text has the probability of an empty passage."""
         out = []
-        for n, buckets, passage, text in _passages(column):
-            margin = np.full(n, -np.inf)
-            many = np.bincount(passage, minlength=len(text))
-            np.maximum.at(margin, text, np.bincount(passage, self.weights[buckets], len(text)) / np.maximum(many, 1))
+        for block in passages(column):
+            margin = np.full(block.texts, -np.inf)
+            if len(block.text):
+                total, many = block.sums(self.weights)
+                np.maximum.at(margin, block.text, total / many)
             out.append(np.where(np.isinf(margin), 0, margin) + self.bias)
         return 1 / (1 + np.exp(-np.clip(np.concatenate(out) if out else np.zeros(0), -30, 30)))
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 40, seed: int = 11) -> ToxicityModel:
-    """Train n-gram vectors and softmax together on the currently most toxic passage of every text."""
+def _texts_with(block: Passages, toxic: np.ndarray) -> np.ndarray:
+    """Clean and toxic texts of a block that hold each n-gram."""
+    if not len(block.text):
+        return np.zeros((2, BUCKETS))
+    owner = np.repeat(block.text, np.diff(np.append(block.begin, len(block.word))))
+    owner, words = np.divmod(np.unique(owner * len(block.size) + block.word), len(block.size))
+    grams = ragged_take(block.buckets, (np.cumsum(block.size) - block.size)[words], block.size[words])
+    text, gram = np.divmod(np.unique(np.repeat(owner, block.size[words]) * BUCKETS + grams), BUCKETS)
+    return np.stack([np.bincount(gram[toxic[text] == kind], minlength=BUCKETS) for kind in (False, True)])
+
+
+def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 15, seed: int = 11) -> ToxicityModel:
+    """Train n-gram vectors and softmax together on the currently most toxic passage of every text.
+
+    The vectors start from the log odds of the texts that hold the n-gram, so
+    the first passages chosen are already the telling ones.  A text takes four
+    bytes a word; n-grams are kept once for each distinct word of a block.
+    """
     rng = np.random.default_rng(seed)
-    vectors = rng.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32)
+    blocks, row, held = [], 0, np.zeros((2, BUCKETS))
+    for block in passages(texts):
+        blocks.append((row, block))
+        held += _texts_with(block, toxic[row : row + block.texts])
+        row += block.texts
+    share = toxic.mean()
+    odds = np.log((held[1] + PRIOR_TEXTS * share) / share) - np.log((held[0] + PRIOR_TEXTS * (1 - share)) / (1 - share))
+    known = held.sum(0) >= LEAST_TEXTS
     softmax = rng.normal(0, 0.5, (WIDTH, 2)).astype(np.float32)
+    apart = softmax[:, 1] - softmax[:, 0]
+    vectors = rng.normal(0, 0.01, (BUCKETS, WIDTH)) + np.outer(FIRST_MARGIN * odds, apart / (apart @ apart))
+    vectors = np.where(known[:, None], vectors, 0).astype(np.float32)
     bias = np.zeros(2, np.float32)
     squares, softmax_squares = np.full(BUCKETS, 1e-6, np.float32), 1e-6
-    blocks, row = [], 0
-    for n, buckets, passage, text in _passages(texts):
-        order = np.argsort(passage, kind="stable")
-        # Training keeps all of these: four bytes each.
-        buckets, passage = buckets[order].astype(np.int32), passage[order]
-        cut = np.searchsorted(passage, np.arange(len(text) + 1))
-        blocks.append((row, n, buckets, cut, text))
-        row += n
-    weight = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum())) * len(toxic)
+    weight = np.where(toxic, TOXIC_SHARE / toxic.sum(), (1 - TOXIC_SHARE) / (~toxic).sum()) * len(toxic)
     for _ in range(epochs):
         for k in rng.permutation(len(blocks)):
-            row, n, buckets, cut, text = blocks[k]
-            if not len(text):
+            row, block = blocks[k]
+            if not len(block.text):
                 continue
-            margin = vectors @ (softmax[:, 1] - softmax[:, 0])
-            value = np.add.reduceat(margin[buckets], cut[:-1]) / np.diff(cut)
-            best = np.lexsort((value, text))
-            best = best[np.append(text[best][1:] != text[best][:-1], True)]
-            size = np.diff(cut)[best]
-            owner = np.repeat(np.arange(len(best)), size)
-            grams = buckets[np.repeat(cut[:-1][best] - (np.cumsum(size) - size), size) + np.arange(size.sum())]
-            mean = np.stack([np.bincount(owner, vectors[grams, d], len(best)) for d in range(WIDTH)], 1) / size[:, None]
+            total, many = block.sums(vectors @ (softmax[:, 1] - softmax[:, 0]))
+            best = np.lexsort((total / many, block.text))
+            best = best[np.append(block.text[best][1:] != block.text[best][:-1], True)]
+            length = np.diff(np.append(block.begin, len(block.word)))[best]
+            words = block.word[ragged_take(np.arange(len(block.word)), block.begin[best], length)]
+            size = block.size[words]
+            owner = np.repeat(np.repeat(np.arange(len(best)), length), size)
+            grams = ragged_take(block.buckets, (np.cumsum(block.size) - block.size)[words], size)
+            mean = np.stack([np.bincount(owner, vectors[grams, d], len(best)) for d in range(WIDTH)], 1) / many[best][:, None]
             z = mean @ softmax + bias
             p = np.exp(z - z.max(1, keepdims=True))
             p /= p.sum(1, keepdims=True)
-            p[np.arange(len(best)), toxic[row + text[best]].astype(int)] -= 1
-            p *= weight[row + text[best]][:, None]
-            back = (p @ softmax.T / size[:, None]).astype(np.float32)
+            p[np.arange(len(best)), toxic[row + block.text[best]].astype(int)] -= 1
+            p *= weight[row + block.text[best]][:, None]
+            back = (p @ softmax.T / many[best][:, None]).astype(np.float32)
             used, at = np.unique(grams, return_inverse=True)
             grad = np.stack([np.bincount(at, back[owner, d], len(used)) for d in range(WIDTH)], 1)
             squares[used] += (grad**2).mean(1)
-            vectors[used] -= 0.3 * grad / np.sqrt(squares[used])[:, None]
+            vectors[used] -= RATE * known[used, None] * grad / np.sqrt(squares[used])[:, None]
             grad = mean.T @ p
             softmax_squares += (grad**2).mean()
             softmax -= (0.1 * grad / np.sqrt(softmax_squares)).astype(np.float32)
@@ -135,9 +186,9 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     """Fit on at most ``sample_rows`` toxic and as many clean documents, none of them held out; None if a class is missing."""
     known = labels.where(~held_out() & F.col("toxic").isNotNull()).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     sample = (lowest_hashes(known.where("toxic"), sample_rows, 3).union(lowest_hashes(known.where("not toxic"), sample_rows, 4)))
-    rows = texts_of(docs, sample).select("doc_id", "toxic", "text").toPandas().sort_values(["doc_id", "text"])
-    toxic = rows["toxic"].to_numpy(bool)
-    return fit(pa.array(rows["text"], pa.string(), from_pandas=True), toxic) if toxic.any() and not toxic.all() else None
+    rows = texts_of(docs, sample).select("doc_id", "toxic", "text").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    toxic = np.array(rows["toxic"], bool)
+    return fit(rows["text"], toxic) if toxic.any() and not toxic.all() else None
 
 
 def score(docs: DataFrame, model: ToxicityModel | None, keep: list[str], name: str = "score") -> DataFrame:
