@@ -4,11 +4,13 @@ The model minimises the non-negative unbiased risk of positive-unlabelled
 learning: trusted good documents give the positive part, a sample of the
 corpus stands for everything, and the estimated share of good documents in it
 (the class prior) tells how much of the unlabelled risk belongs to positives.
+That share comes from the scores of positives and unlabelled texts alone.
 Features are rates of bytes and simple shape measures over the whole text.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +27,7 @@ THRESHOLD = 0.7
 SAMPLE_ROWS = 12_000
 
 _HIDDEN = 16
+_LOG = logging.getLogger(__name__)
 
 
 def features(column: pa.Array) -> np.ndarray:
@@ -104,14 +107,42 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, epochs: int
     return QualityModel(mean, scale, weights)
 
 
+def share_of_positives(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of positives among unlabelled scores, from scores of positives that the scoring model has not seen.
+
+    Above any threshold, the unlabelled rate divided by the positive rate is at
+    least that share, and equal to it where no negative scores so high.  So the
+    lowest ratio counts, with an allowance for chance at thresholds that few pass.
+    """
+    cuts = np.sort(positive)[::-1]
+    passed = np.searchsorted(-cuts, -cuts, "right") / len(cuts)
+    rate = 1 - np.searchsorted(np.sort(unlabelled), cuts) / len(unlabelled)
+    doubt = np.sqrt(np.log(40) / 2 / len(cuts)) + np.sqrt(np.log(40) / 2 / len(unlabelled))
+    best = np.argmin((rate + doubt) / passed)
+    return float(np.clip(rate[best] / passed[best], 0.01, 0.999))
+
+
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Class prior from positives and unlabelled rows alone: each half of the positives judges a model of the other half.
+
+    A single positive says nothing about it and gives one half.
+    """
+    if len(positive) < 2:
+        return 0.5
+    found = []
+    for half in (0, 1):
+        model = fit(positive[half::2], unlabelled, 0.5, epochs=20)
+        found.append(share_of_positives(model.score(positive[1 - half :: 2]), model.score(unlabelled)))
+    return float(np.mean(found))
+
+
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
     """Fit on at most ``sample_rows`` trusted positives and as many unlabelled documents, none of them held out.
 
-    The class prior is the share of good ones among all labelled documents
-    that are not held out.  Without any positive there is no model.
+    Labels of bad documents are not read: the class prior is estimated from
+    the same two samples.  Without any positive there is no model.
     """
-    known = labels.where(~held_out() & F.col("quality").isNotNull())
-    prior = known.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
+    known = labels.where(~held_out())
     positive = lowest_hashes(known.where("quality = 1").select("doc_id").distinct(), sample_rows, 1).withColumn("trusted", F.lit(True))
     anything = lowest_hashes(docs.where(~held_out()).select("doc_id"), sample_rows, 2).withColumn("trusted", F.lit(False))
     sample = texts_of(docs, positive.union(anything))
@@ -119,9 +150,9 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
                                "x binary", ["trusted"]).toPandas()
     x = np.stack([np.frombuffer(v, np.float32) for v in vectors["x"]]) if len(vectors) else np.zeros((0, 1), np.float32)
     trusted = vectors["trusted"].to_numpy(bool)
-    if not prior or not trusted.any() or trusted.all():
+    if not trusted.any() or trusted.all():
         return None
-    return fit(x[trusted], x[~trusted], min(prior, 0.999))
+    return fit(x[trusted], x[~trusted], estimate_prior(x[trusted], x[~trusted]))
 
 
 def score(docs: DataFrame, model: QualityModel | None, keep: list[str], name: str = "score") -> DataFrame:
@@ -132,8 +163,15 @@ def score(docs: DataFrame, model: QualityModel | None, keep: list[str], name: st
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns kept, whose text scores at least 0.7.  Empty and null texts are scored like others."""
-    scored = score(docs, train(docs, labels), docs.columns, "__quality")
+    """The rows of ``docs``, all columns kept, whose text scores at least 0.7.  Empty and null texts are scored like others.
+
+    Labels without a single good document give no ground to reject anything: all rows stay, with a warning.
+    """
+    model = train(docs, labels)
+    if model is None:
+        _LOG.warning("no document is labelled good: the quality filter keeps all documents")
+        return docs
+    scored = score(docs, model, docs.columns, "__quality")
     return scored.where(F.col("__quality") >= THRESHOLD).drop("__quality")
 
 

@@ -95,11 +95,29 @@ def test_toxicity_finds_unseen_spellings(spark):
 
 def test_quality_is_learnt_without_negatives(spark):
     docs = _labelled(spark, lambda rng, text: [w.upper() + "!!" for w in text])
-    model = quality.train(docs, docs.select("doc_id", (1 - F.col("bad")).alias("quality")))
+    good = docs.where("bad = 0").select("doc_id", F.lit(1).alias("quality"))
+    model = quality.train(docs, good)
     scored = quality.score(docs, model, ["doc_id"]).withColumn("score", 1 - F.col("score"))
     assert _accuracy(scored, docs, 1 - quality.THRESHOLD) > 0.95
 
 
+def test_the_class_prior_needs_no_negatives():
+    import numpy as np
+
+    rng = np.random.default_rng(6)
+    good, bad = (lambda n: rng.normal(0, 1, (n, 6))), (lambda n: rng.normal(1.5, 1, (n, 6)))
+    for share in (0.2, 0.5, 0.9):
+        mixed = np.concatenate([good(int(4000 * share)), bad(4000 - int(4000 * share))])
+        assert abs(quality.estimate_prior(good(2000), mixed) - share) < 0.08
+
+
+def test_no_labels_reject_no_document(spark):
+    docs = spark.createDataFrame([(1, "a b", 7), (2, None, 8), (3, "", 9)], "doc_id long, text string, score int")
+    for labels in ([], [(1, 0), (2, None), (None, 1)]):
+        kept = quality.drop_low_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+        assert sorted(kept.collect()) == sorted(docs.collect())
+
+
 def test_attention_windows_score_each_position_once():
     import numpy as np
 
