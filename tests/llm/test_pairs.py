@@ -121,6 +121,19 @@ def test_passages_are_found_and_cut(spark):
     assert all(r.text is None or r.n_chars == len(r.text) for r in cut.values())
 
 
+@pytest.mark.parametrize("every", [6, 8, 10])
+def test_evenly_edited_passages_are_found(spark, every):
+    rng = random.Random(every)
+    rows = []
+    for _ in range(150):
+        words = _text(rng, 100).split()
+        edited = [f"x{w}" if k % every == every - 1 else w for k, w in enumerate(words)]
+        rows += [f"{_text(rng, 40)} {' '.join(part)} {_text(rng, 40)}" for part in (words, edited)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {(r.doc_id // 2, r.source_doc_id // 2) for r in substring_dedup.repeated_passages(docs).collect()}
+    assert all(a == b for a, b in found) and len(found) >= 0.9 * 150
+
+
 def test_a_source_with_a_fragment_hides_no_passage(spark):
     rng = random.Random(4)
     lines = [_text(rng, 28) for _ in range(2)]
