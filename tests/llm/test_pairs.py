@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from refundlens.llm import embedding_dedup, links, ngram_join, substring_dedup
 from refundlens.llm.components import connected_components
@@ -157,3 +158,24 @@ def test_long_repetitions_are_cut_whole(spark):
     left = {r.doc_id: r.text for r in substring_dedup.remove_repeats(docs).collect()}
     assert sorted(left[k].count("again") for k in (0, 1)) == [0, 1000]
     assert min(left[k].count(unit) for k in (2, 3)) == 0
+
+
+def test_passages_do_not_depend_on_the_words_looked_at_first(spark, monkeypatch):
+    rng = random.Random(6)
+    passages = [_text(rng, n) for n in (55, 90, 400)]
+    rows = [f"{_text(rng, 80 * k)} {passages[k % 3]} {_text(rng, 50)}" for k in range(9)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = []
+    for margin in (0, 20, 10_000):
+        monkeypatch.setattr(substring_dedup._aligned, "__defaults__", (margin,))
+        found.append(sorted(substring_dedup.repeated_passages(docs).collect()))
+    assert len(found[0]) == 6 and found[0] == found[1] == found[2]
+
+
+def test_seeds_are_dealt_once(spark):
+    seeds = spark.range(1000).select((F.col("id") % 300).alias("seed"), F.col("id").alias("row"), F.lit(0).alias("at"))
+    matches = substring_dedup._with_source(seeds)
+    assert matches.count() == 1000 and matches.where("source != seed").count() == 0
+    matches.collect()
+    plan = matches._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan.split("Initial Plan")[0]
