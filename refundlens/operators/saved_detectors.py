@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from refundlens.operators import dbscan, iforest
 from refundlens.operators.features import FEATURES
+from refundlens.operators.regions import at_home, cut
 from refundlens.operators.scoring import DetectorParams, composite
 from refundlens.operators.vectors import max_z_column, moments, scaled_names, with_scaled
 from refundlens.session import materialize
@@ -40,7 +41,7 @@ def fit_detectors(features: DataFrame, folder: str, p: DetectorParams = Detector
     nodes.select("*", F.lit(psi).alias("psi"), cut.alias("cut")).coalesce(1).write.parquet(f"{folder}/trees")
 
     vectors = materialize(dbscan.collapse(points, _SCALED, id_col))
-    types = dbscan.classify_vectors(vectors, _SCALED, p.eps, p.min_samples, p.grid_dims)
+    types = dbscan.classify_vectors(vectors, _SCALED, p.eps, p.min_samples)
     types.where("point_type = 'core'").select(*vectors.columns).write.parquet(f"{folder}/cores")
 
 
@@ -63,8 +64,8 @@ def score_with(spark: SparkSession, folder: str, features: DataFrame, p: Detecto
 
     cores = spark.read.parquet(f"{folder}/cores")
     vectors = materialize(dbscan.collapse(scaled, _SCALED, id_col))
-    dims = dbscan.grid_dimensions(cores, _SCALED, p.eps, p.grid_dims)
-    near_core = dbscan.near(vectors, cores, _SCALED, dims, p.eps).select("_vid", "_vid2").distinct().withColumn("_near", F.lit(True))
+    tree = cut(cores, _SCALED)
+    near_core = dbscan.near_any(vectors, at_home(cores.drop("_min_id"), tree, _SCALED), tree, _SCALED, p.eps).withColumn("_near", F.lit(True))
     flagged = scored.select("*", *dbscan.vector_ids(_SCALED)).join(near_core, ["_vid", "_vid2"], "left")
     flags = flagged.select(id_col, "total_returns", "isolation_anomaly", F.col("_near").isNull().alias("dbscan_anomaly"), "statistical_anomaly")
     return composite(flags)

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from refundlens.operators import dbscan, iforest, scoring
+from refundlens.operators import dbscan, iforest, regions, scoring
 from refundlens.operators.quantiles import exact_percentiles
 from refundlens.operators.sampling import exact_sample
 from refundlens.operators.vectors import moments, with_scaled, zscores
@@ -197,3 +197,35 @@ def test_composite_score_laws(spark):
     assert math.isclose(got["b"]["fraud_score"], 2 / 3)
     assert got["c"]["fraud_score"] == 0.0
     assert got["d"]["fraud_score"] == 1.0
+
+
+def test_nearest_index_compares_without_a_pass_per_dimension():
+    rng = np.random.default_rng(12)
+    ref = np.round(rng.normal(0, 2, (500, 15)), 1) * np.r_[1e4, np.ones(14)]
+    ref[300:350] = ref[:50]
+    x = np.concatenate([np.round(rng.normal(0, 2, (700, 15)), 1), ref, (ref[0] + ref[1:40]) / 2])
+    exact = ((x[:, None, :] - ref[None, :, :]) ** 2).sum(axis=2)
+    got = dbscan.nearest_index(x, ref)
+    assert (exact[np.arange(len(x)), got] <= exact.min(axis=1) * (1 + 1e-12)).all()
+    assert (got[700:1200] == np.where((np.arange(500) >= 300) & (np.arange(500) < 350), np.arange(500) - 300, np.arange(500))).all()
+
+
+def test_clusters_do_not_depend_on_the_regions(spark, monkeypatch):
+    rng = np.random.default_rng(13)
+    chain = np.column_stack([np.linspace(0, 20, 200), np.zeros(200), np.zeros(200)])
+    x = np.round(np.concatenate([clustered(seed=13), chain, rng.normal(9, 0.5, (80, 3))]), 3)
+    df = points_frame(spark, x)
+    found = []
+    for size in (10**6, 15):
+        monkeypatch.setattr(regions, "REGION_POINTS", size)
+        found.append(sorted(dbscan.clusters(df, COLS).collect()))
+    assert found[0] == found[1] and len(found[0]) == len(x)
+    assert [r["point_type"] for r in found[1]] == list(brute_dbscan(x, 0.5, 5))
+
+
+def test_searches_visit_few_regions(spark):
+    x = np.random.default_rng(14).uniform(0, 100, (20_000, 3))
+    df = spark.createDataFrame(pd.DataFrame(x, columns=COLS)).select(F.xxhash64(*COLS).alias("_vid"), *COLS)
+    tree = regions.cut(df, COLS)
+    assert tree.depth >= 4
+    assert regions.around(df, tree, COLS, 0.5).count() < 1.2 * len(x)
