@@ -16,9 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refundlens.operators import dbscan, iforest
+from refundlens.operators import dbscan, iforest, regions
 from refundlens.operators.features import FEATURES
-from refundlens.operators.regions import at_home, cut
 from refundlens.operators.scoring import DetectorParams, composite
 from refundlens.operators.vectors import max_z_column, moments, scaled_names, with_scaled
 from refundlens.session import materialize
@@ -64,8 +63,8 @@ def score_with(spark: SparkSession, folder: str, features: DataFrame, p: Detecto
 
     cores = spark.read.parquet(f"{folder}/cores")
     vectors = materialize(dbscan.collapse(scaled, _SCALED, id_col))
-    tree = cut(cores, _SCALED)
-    near_core = dbscan.near_any(vectors, at_home(cores.drop("_min_id"), tree, _SCALED), tree, _SCALED, p.eps).withColumn("_near", F.lit(True))
+    tree = regions.cut(cores, _SCALED)
+    near_core = dbscan.near_any(vectors, regions.at_home(cores.drop("_min_id"), tree, _SCALED), tree, _SCALED, p.eps).withColumn("_near", F.lit(True))
     flagged = scored.select("*", *dbscan.vector_ids(_SCALED)).join(near_core, ["_vid", "_vid2"], "left")
     flags = flagged.select(id_col, "total_returns", "isolation_anomaly", F.col("_near").isNull().alias("dbscan_anomaly"), "statistical_anomaly")
     return composite(flags)
