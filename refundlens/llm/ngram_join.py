@@ -135,6 +135,18 @@ def similar(left: list[bytes], right: list[bytes], threshold: float, least: np.n
     return alive & (shared >= threshold * (size - shared) - 1e-9)
 
 
+def candidate_edges(bands: DataFrame) -> DataFrame:
+    """Edges ``class``, ``head`` that connect all classes with a common ``key``.
+
+    Each class is linked to the smallest class that it meets, and so are the
+    others it meets that come first for a key.  A large group thus takes about
+    two edges for each member, however many keys its members share.
+    """
+    heads = bands.groupBy("key").agg(F.min("class").alias("head"), F.max("class").alias("tail")).where("head != tail").select("key", "head")
+    met = bands.join(heads, "key").groupBy("class").agg(F.collect_set("head").alias("heads")).withColumn("head", F.array_min("heads"))
+    return met.select(F.explode(F.array_union("heads", F.array("class"))).alias("class"), "head").where("class != head").distinct()
+
+
 def _row_key() -> F.Column:
     return F.xxhash64("doc_id", "text")
 
@@ -160,8 +172,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, shingle_words
     width = 4 * BAND_VALUES
     band = F.posexplode(F.array(*(F.xxhash64(F.lit(b), F.substring("signature", b * width + 1, width)) for b in range(BANDS))))
     bands = classes.select("class", band.alias("band", "key")).select("class", "key")
-    heads = bands.groupBy("key").agg(F.min("class").alias("head"), F.max("class").alias("tail")).where("head != tail").select("key", "head")
-    groups = connected_components(bands.join(heads, "key").select("class", "head").distinct(), "class", "head")
+    groups = connected_components(candidate_edges(bands), "class", "head")
 
     candidates = (groups.join(classes, groups.node == classes["class"])
                   .select(F.col("component").alias("grp"), "node", "copies", "signature", "row"))

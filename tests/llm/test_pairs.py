@@ -179,3 +179,12 @@ def test_seeds_are_dealt_once(spark):
     matches.collect()
     plan = matches._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in plan.split("Initial Plan")[0]
+
+
+def test_large_groups_take_few_candidate_edges(spark):
+    rng = random.Random(3)
+    keys = {(f"c{i:04}", rng.randrange(5) + 10 * band) for i in range(300) for band in range(25)} | {("d1", 990), ("d2", 990), ("e", 991)}
+    edges = ngram_join.candidate_edges(spark.createDataFrame(sorted(keys), "class string, key int"))
+    assert edges.count() <= 2 * 300 + 1
+    found = {r.node: r.component for r in connected_components(edges, "class", "head").collect()}
+    assert found == {f"c{i:04}": "c0000" for i in range(300)} | {"d1": "d1", "d2": "d1"}
