@@ -1,8 +1,9 @@
 """Score documents by a self-attention language model and by word frequencies.
 
-Words and their counts are gathered from all training documents.  Each distinct
-word is cut into subword ids once, which gives the ids' counts; the attention
-model itself is fitted on a bounded sample.  Documents are scored in
+Everything is learnt from all training documents.  Each distinct word is cut
+into subword ids once, which gives the ids' counts.  The attention model is
+fitted in rounds: groups of documents improve the same weights side by side,
+and the next round starts from the mean of what they found.  Documents are scored in
 overlapping windows, each id once.  A word's probability is the mean of what
 attention gives its ids and of the word's share of the training tokens.
 """
@@ -24,16 +25,19 @@ from tokenizers import Tokenizer
 from refundlens.llm import attention
 from refundlens.llm.columns import fold
 from refundlens.llm.textarrays import VISIBLE, lower_ascii, ragged_take, span_hashes, text_blocks, word_spans
-from refundlens.llm.training import lowest_hashes, texts_of
 from refundlens.llm.word_table import MAX_WORDS, WordIds, find, frequent, gather
-from refundlens.session import materialize, ship_package
+from refundlens.session import materialize, parallelism, ship_package
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END = "<|endoftext|>"
 #: Training documents are those outside this fold.
 FOLDS, HELD_OUT = 10, 0
-#: Most training documents that the attention model is fitted on.
-SAMPLE_ROWS = 1_500
+#: Rounds of training, each on another part of the documents.
+ROUNDS = 8
+#: Ids of the documents that improve the weights in one group, over all rounds.
+GROUP_IDS = 1 << 23
+#: Windows that training reads at least; fewer than that are read again and again.
+LEAST_WINDOWS = 192_000
 #: Added to every count.
 SMOOTHING = 0.1
 #: Weight of the attention model; the rest goes to a word's share of the training tokens.
@@ -108,6 +112,11 @@ class LanguageModel:
     attention: attention.AttentionModel
     tokenizer: str
 
+    @property
+    def kind(self) -> str:
+        """The type in which ids are packed."""
+        return "uint16" if len(self.classes) <= 1 << 16 else "uint32"
+
     def base(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + SMOOTHING) / (self.tokens + SMOOTHING * (self.distinct + 1)))
 
@@ -178,7 +187,67 @@ def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch
                                pa.array(missing, pa.list_(pa.struct([("hash", pa.int64()), ("spelt", pa.float64())])))], names=["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "missing"])
 
 
-def learn(docs: DataFrame, tokenizer: str, sample_rows: int = SAMPLE_ROWS, max_words: int = MAX_WORDS) -> tuple[LanguageModel, DataFrame]:
+def _encode(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    """The subword ids of every text, closed by the end id, packed as 32-bit integers, or 16-bit ones for a small vocabulary."""
+    model: LanguageModel = shared.value
+    for batch in batches:
+        packed = []
+        for block in _blocks(batch.column(1)):
+            ids, lengths, _ = model.sequences(*block, *find(model.words.hashes, block[3]))
+            ids, ends = ids.astype(model.kind), np.cumsum(lengths)
+            packed += [ids[end - n : end].tobytes() for n, end in zip(lengths, ends)]
+        yield pa.record_batch([batch.column(0), pa.array(packed, pa.binary())], names=["doc", "ids"])
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], kind: str, place: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cells, n = attention.count_neighbours(np.frombuffer(b"".join(batch.column(0).to_pylist()), kind), place)
+        yield pa.record_batch([pa.array(cells), pa.array(n)], names=["cell", "n"])
+
+
+#: Weights are added up as integers of this scale, so their mean does not depend on the order.
+_SCALE = 1e7
+
+
+def _flat(weights: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([w.reshape(-1) for w in weights.values()])
+
+
+def _improver(model: attention.AttentionModel, classes: np.ndarray, end: int, kind: str, number: int, passes: int):
+    """A function that improves ``model`` on one group of documents and returns its weights times the number of ids."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc", "ascending"), ("ids", "ascending")])
+        texts = table.column("ids").to_pylist()
+        lengths = np.array([len(t) for t in texts]) // np.dtype(kind).itemsize
+        y = classes[np.frombuffer(b"".join(texts), kind)]
+        x = np.concatenate([[0], y[:-1]])
+        x[np.cumsum(lengths) - lengths] = classes[end]
+        better = attention.improve(model, x, y, lengths, passes, number / ROUNDS, 1 / ROUNDS, number)
+        total = np.round(_flat(better.weights).astype(np.float64) * _SCALE).astype(np.int64) * len(y)
+        return pa.table({"place": np.arange(len(total)), "total": total, "n": np.full(len(total), len(y))})
+
+    return run
+
+
+def fit_attention(encoded: DataFrame, classes: np.ndarray, counts: np.ndarray, end: int, kind: str) -> attention.AttentionModel:
+    """The attention model learnt from all texts of ``encoded`` (``doc``, ``ids``), whose ids occur ``counts`` times."""
+    total = int(counts.sum())
+    groups = max(1, -(-total // GROUP_IDS))
+    passes = max(1, -(-LEAST_WINDOWS * attention.WINDOW // max(1, total)))
+    dealt = encoded.withColumn("round", F.pmod(F.xxhash64("doc"), F.lit(ROUNDS))).withColumn("part", F.pmod(F.hash("doc"), F.lit(groups)))
+    model = attention.untrained(np.bincount(classes, counts, attention.CLASSES))
+    for number in range(ROUNDS):
+        improved = (dealt.where(F.col("round") == number).select("part", "doc", "ids").repartition(4 * parallelism(encoded.sparkSession), "part").groupBy("part")
+                    .applyInArrow(_improver(model, classes, end, kind, number, passes), "place long, total long, n long"))
+        mean = improved.groupBy("place").agg((F.sum("total") / F.sum("n") / _SCALE).alias("mean")).orderBy("place").toArrow().column("mean").to_numpy()
+        if len(mean):
+            cuts = np.cumsum([w.size for w in model.weights.values()])[:-1]
+            model = attention.AttentionModel({name: part.astype(np.float32).reshape(w.shape)
+                                              for (name, w), part in zip(model.weights.items(), np.split(mean, cuts))})
+    return model
+
+
+def learn(docs: DataFrame, tokenizer: str, max_words: int = MAX_WORDS) -> tuple[LanguageModel, DataFrame]:
     """The model learnt from ``docs`` (``doc_id``, ``text``), and the table of all their words with counts."""
     ship_package(docs.sparkSession)
     counted = docs.select("text").mapInArrow(_count, "hash long, word string, n long").groupBy("hash").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
@@ -187,21 +256,21 @@ def learn(docs: DataFrame, tokenizer: str, sample_rows: int = SAMPLE_ROWS, max_w
     texts = docs.count()
     vocabulary, end = _tokenizer(tokenizer).get_vocab_size(), _tokenizer(tokenizer).token_to_id(END)
     table = gather(frequent(words, max_words)[0], vocabulary, counted=True)
-    counts = np.full(vocabulary, SMOOTHING)
-    for row in words.select("ids", "n").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
-        counts[row["id"]] += row["n"]
+    counts = np.zeros(vocabulary, np.int64)
+    found = words.select("ids", "n").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    counts[found.column("id").to_numpy()] = found.column("n").to_numpy()
     counts[end] += texts
 
     model = LanguageModel(table, tokens + texts, distinct + (texts > 0), texts, end, np.zeros(vocabulary, np.int64), np.zeros(vocabulary, np.float32), None, tokenizer)
-    sample = texts_of(docs, lowest_hashes(docs.select("doc_id"), sample_rows, 5).distinct()).toPandas().sort_values(["doc_id", "text"])
-    parts = [model.sequences(*block, *find(table.hashes, block[3])) for block in _blocks(pa.array(sample["text"], pa.string(), from_pandas=True))]
-    ids, lengths = (np.concatenate([p[k] for p in parts] or [np.array([end] if k == 0 else [1])]) for k in range(2))
-    model.classes = attention.group_ids(ids, vocabulary)
-    model.within = np.log(counts / np.bincount(model.classes, counts, attention.CLASSES)[model.classes]).astype(np.float32)
-    y = model.classes[ids]
-    x = np.concatenate([[0], y[:-1]])
-    x[np.cumsum(lengths) - lengths] = model.classes[end]
-    model.attention = attention.train(x, y, lengths)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    encoded = materialize(docs.select(F.xxhash64("doc_id").alias("doc"), "text").mapInArrow(partial(_encode, shared=shared), "doc long, ids binary"))
+    shared.destroy()
+    near = (encoded.select("ids").mapInArrow(partial(_neighbours, kind=model.kind, place=attention.neighbour_places(counts)), "cell long, n long")
+            .groupBy("cell").agg(F.sum("n").cast("float").alias("n")).select(F.col("cell").cast("int"), "n").toArrow())
+    model.classes = attention.group_ids(counts, near.column("cell").to_numpy(), near.column("n").to_numpy())
+    smoothed = counts + SMOOTHING
+    model.within = np.log(smoothed / np.bincount(model.classes, smoothed, attention.CLASSES)[model.classes]).astype(np.float32)
+    model.attention = fit_attention(encoded, model.classes, counts, end, model.kind)
     return model, words
 
 
