@@ -20,6 +20,7 @@ GROUP = 12
 #: Ids that one window sees, and how many of them it shares with the window before.
 WINDOW, OVERLAP = 32, 8
 _WINDOWS_AT_ONCE = 256
+_IDS_AT_ONCE = 1 << 20
 #: Windows from which each step of training learns.
 WINDOWS_A_STEP = 128
 #: Larger exponents would overflow.
@@ -27,14 +28,15 @@ _HIGHEST = np.float32(60)
 _FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
-def count_neighbours(ids: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each id stands before and after each kind of neighbour, as cells of a table with ``2 * NEIGHBOURS`` columns.
+def count_neighbours(ids: np.ndarray, place: np.ndarray, counts: np.ndarray) -> None:
+    """Add to ``counts`` how often each id stands after and before each kind of neighbour.
 
-    ``place`` gives the kind of every id of the vocabulary.
+    ``place`` gives the kind of every id of the vocabulary; ``counts`` has ``2 * NEIGHBOURS`` cells for each id.
     """
-    ids = ids.astype(np.int64)
-    cells = [ids[1:] * 2 * NEIGHBOURS + place[ids[:-1]], ids[:-1] * 2 * NEIGHBOURS + NEIGHBOURS + place[ids[1:]]]
-    return np.unique(np.concatenate(cells), return_counts=True)
+    for start in range(0, len(ids) - 1, _IDS_AT_ONCE):
+        part = ids[start : start + _IDS_AT_ONCE + 1].astype(np.int64)
+        counts += np.bincount(part[1:] * 2 * NEIGHBOURS + place[part[:-1]], minlength=len(counts))
+        counts += np.bincount(part[:-1] * 2 * NEIGHBOURS + NEIGHBOURS + place[part[1:]], minlength=len(counts))
 
 
 def neighbour_places(counts: np.ndarray) -> np.ndarray:

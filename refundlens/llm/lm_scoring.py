@@ -200,9 +200,11 @@ def _encode(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatc
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], kind: str, place: np.ndarray) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(len(place) * 2 * attention.NEIGHBOURS, np.int64)
     for batch in batches:
-        cells, n = attention.count_neighbours(np.frombuffer(b"".join(batch.column(0).to_pylist()), kind), place)
-        yield pa.record_batch([pa.array(cells), pa.array(n)], names=["cell", "n"])
+        attention.count_neighbours(np.frombuffer(b"".join(batch.column(0).to_pylist()), kind), place, counts)
+    used = np.flatnonzero(counts)
+    yield pa.record_batch([pa.array(used), pa.array(counts[used])], names=["cell", "n"])
 
 
 #: Weights are added up as integers of this scale, so their mean does not depend on the order.
@@ -233,7 +235,8 @@ def fit_attention(encoded: DataFrame, classes: np.ndarray, counts: np.ndarray, e
     """The attention model learnt from all texts of ``encoded`` (``doc``, ``ids``), whose ids occur ``counts`` times."""
     total = int(counts.sum())
     groups = max(1, -(-total // GROUP_IDS))
-    passes = max(1, -(-LEAST_WINDOWS * attention.WINDOW // max(1, total)))
+    windows = total // attention.WINDOW + int(counts[end])
+    passes = max(1, -(-LEAST_WINDOWS // max(1, windows)))
     dealt = encoded.withColumn("round", F.pmod(F.xxhash64("doc"), F.lit(ROUNDS))).withColumn("part", F.pmod(F.hash("doc"), F.lit(groups)))
     model = attention.untrained(np.bincount(classes, counts, attention.CLASSES))
     for number in range(ROUNDS):
