@@ -23,8 +23,6 @@ _WINDOWS_AT_ONCE = 256
 _IDS_AT_ONCE = 1 << 20
 #: Windows from which each step of training learns.
 WINDOWS_A_STEP = 128
-#: Larger exponents would overflow.
-_HIGHEST = np.float32(60)
 _FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
@@ -73,6 +71,7 @@ def group_ids(counts: np.ndarray, cells: np.ndarray, n: np.ndarray, seed: int =
 
 def _chosen(z: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Natural log of the softmax of ``z`` at ``target``; overwrites ``z``."""
+    z -= z.max(1, keepdims=True)
     chosen = z[np.arange(len(z)), target]
     np.exp(z, out=z)
     return chosen - np.log(z @ np.ones(z.shape[1], np.float32))
@@ -101,7 +100,7 @@ class AttentionModel:
         inputs = w["classes"][x] + w["places"]
         q, k, v = np.split(inputs @ w["attend"], 3, axis=2)
         scores = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + _FUTURE
-        scores = np.exp(np.minimum(scores, _HIGHEST))
+        scores = np.exp(scores - scores.max(2, keepdims=True))
         scores /= (scores @ np.ones(WINDOW, np.float32))[:, :, None]
         mixed = scores @ v
         return inputs + mixed @ w["mix"], inputs, q, k, v, scores, mixed
@@ -117,7 +116,6 @@ class AttentionModel:
         place_parts = np.concatenate([w["places"] @ w["attend"] * scale, w["places"]], 1)
         both = np.concatenate([w["mix"], np.eye(WIDTH, dtype=np.float32)])
         group_out, class_out = both @ w["groups"], both @ w["out"]
-        allowed = (_FUTURE == 0).astype(np.float32)
         out = np.zeros(len(x), np.float32)
         start, left, first = cut_windows(lengths)
         steps = np.arange(WINDOW)
@@ -128,8 +126,9 @@ class AttentionModel:
             parts += place_parts
             q, keys, v, inputs = (parts[:, :, i * WIDTH : (i + 1) * WIDTH] for i in range(4))
             scores = np.matmul(q, keys.transpose(0, 2, 1))
+            scores += _FUTURE
+            scores -= scores.max(2, keepdims=True)
             np.exp(scores, out=scores)
-            scores *= allowed
             states = np.concatenate([np.matmul(scores, v) / scores.sum(2, keepdims=True), inputs], 2)
             scored = (steps >= first[part, None]) & (steps < left[part, None])
             at = at[scored]
@@ -146,7 +145,7 @@ class AttentionModel:
 
 
 def _softmax_gradient(z: np.ndarray, target: np.ndarray) -> np.ndarray:
-    p = np.exp(np.minimum(z, _HIGHEST))
+    p = np.exp(z - z.max(1, keepdims=True))
     p /= (p @ np.ones(p.shape[1], np.float32))[:, None]
     p[np.arange(len(p)), target] -= 1
     return p
