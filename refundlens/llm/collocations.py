@@ -5,14 +5,15 @@ array operations a word.  Tasks add equal fingerprints up, a shuffle adds up the
 tasks, and every fingerprint points at a document that holds it.  Only frequent
 phrases are read from the documents they point at.  There a second hash, summed
 over all occurrences, shows whether different phrases share the fingerprint;
-those are counted again by their text.  Word pairs are counted only where both
-words are frequent, longer phrases only where all their word pairs are.
+those are counted again by their text.  Longer phrases are counted only where
+both phrases that are one word shorter are frequent, and in several passes over
+the texts, each for its share of the fingerprints, so that disks hold one share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ LONGEST, LEAST, TOP = 4, 30, 2000
 COVERED_PERCENT = 80
 #: Runs of words that a task gathers before it adds equal ones up.
 BUFFER = 1 << 21
+#: Passes over the texts for phrases of each length; the shuffle files of one are deleted before the next.
+PASSES = 2
 #: Bits of the filter that tasks hold: 8 MB.  More pairs than it can tell apart make it less selective, not wrong.
 FILTER_BITS = 26
 #: Phrases sent to every task to be looked up; more are joined by a shuffle.
@@ -97,8 +100,8 @@ def _add_up(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
                             pa.array(add(np.add, check) & 0xFFFFFFFF)], names=["print", "n", "row", "checks"])
 
 
-def _count_runs(batches: Iterator[pa.RecordBatch], sizes: range, known, known_size: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """Count runs of the given sizes whose shorter runs of ``known_size`` words all pass the filter ``known``."""
+def _count_runs(batches: Iterator[pa.RecordBatch], size: int, known, share: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """Count single words, or the ``share`` of runs of ``size`` words whose runs of one word less pass the filter ``known``."""
     parts, held = [], 0
     for batch in batches:
         row = np.array(batch.column(2))
@@ -107,16 +110,13 @@ def _count_runs(batches: Iterator[pa.RecordBatch], sizes: range, known, known_si
             if known is None:
                 some = runs.words > 0
                 parts.append((runs.empty()[some], runs.words[some], own[some], np.zeros(some.sum(), np.int64)))
-            else:
-                frequent = runs.whole(known_size) & _in_filter(known.value, runs.prints(known_size))
-            for n in sizes:
-                keep = runs.whole(n)
-                if known is not None:
-                    for k in range(n - known_size + 1):
-                        keep &= frequent[k : k + len(keep)]
-                at = np.flatnonzero(keep)
-                parts.append((runs.prints(n)[at], np.ones(len(at), np.int64), own[runs.row[at]], (runs.checks(n)[at] >> np.uint64(32)).astype(np.int64)))
-                held += len(at)
+            keep, prints = runs.whole(size), runs.prints(size)
+            if known is not None:
+                frequent = _in_filter(known.value, runs.prints(size - 1))
+                keep &= frequent[: len(keep)] & frequent[1 : len(keep) + 1] & (prints % np.uint64(PASSES) == share)
+            at = np.flatnonzero(keep)
+            parts.append((prints[at], np.ones(len(at), np.int64), own[runs.row[at]], (runs.checks(size)[at] >> np.uint64(32)).astype(np.int64)))
+            held += len(at)
             if held >= BUFFER:
                 yield _add_up(parts)
                 parts, held = [], 0
@@ -128,10 +128,12 @@ def _sum_up(counted: DataFrame) -> DataFrame:
     return counted.groupBy("print").agg(F.sum("n").alias("n"), F.min("row").alias("row"), F.sum("checks").alias("checks"))
 
 
-def _frequent(texts: DataFrame, sizes: range, shorter: DataFrame | None, shorter_size: int, bits: int, least: int) -> DataFrame:
+def _frequent(texts: DataFrame, size: int, shorter: DataFrame | None, bits: int, least: int) -> DataFrame:
+    """Frequent runs of ``size`` words, given those of one word less."""
     known = None if shorter is None else _filter(shorter)
-    counted = texts.mapInArrow(partial(_count_runs, sizes=sizes, known=known, known_size=shorter_size, bits=bits), "print long, n long, row int, checks long")
-    return materialize(_sum_up(counted).where(F.col("n") >= least))
+    counted = (texts.mapInArrow(partial(_count_runs, size=size, known=known, share=share, bits=bits), "print long, n long, row int, checks long")
+               for share in range(1 if known is None else PASSES))
+    return reduce(DataFrame.union, [materialize(_sum_up(part).where(F.col("n") >= least)) for part in counted])
 
 
 def _filter(prints: DataFrame):
@@ -195,10 +197,11 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     texts = docs.select(F.xxhash64(lang).alias("seed"), "text", F.hash("doc_id", "text").alias("row"), lang.alias("lang"))
     narrow = texts.select("seed", "text", "row")
-    words = _frequent(narrow, range(1, 2), None, 0, bits, least)
-    pairs = _frequent(narrow, range(2, 3), words, 1, bits, least)
+    sizes = [_frequent(narrow, 1, None, bits, least)]
+    for size in range(2, longest + 1):
+        sizes.append(_frequent(narrow, size, sizes[-1], bits, least))
     # Phrases of different length may share a fingerprint, too.
-    found = materialize(_sum_up(words.union(pairs).union(_frequent(narrow, range(3, longest + 1), pairs, 2, bits, least))))
+    found = materialize(_sum_up(reduce(DataFrame.union, sizes)))
 
     wanted = found.groupBy("row").agg(F.collect_list(F.struct("print", "n", "checks")).alias("wanted"))
     pointed = texts.join(F.broadcast(wanted) if is_bounded(found, MAX_BROADCAST) else wanted, "row")

@@ -3,7 +3,10 @@
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from refundlens.llm import collocations
@@ -65,3 +68,12 @@ def test_colliding_fingerprints_are_told_apart(spark, rows):
 
 def test_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
+
+
+def test_every_pass_counts_its_own_share_of_the_phrases():
+    batch = pa.record_batch([pa.array([7]), pa.array([" ".join(f"w{k}" for k in range(200))]), pa.array([1], pa.int32())], names=["seed", "text", "row"])
+    known = SimpleNamespace(value=np.full(1 << (collocations.FILTER_BITS - 6), (1 << 64) - 1, np.uint64))
+    shares = [{p for part in collocations._count_runs(iter([batch]), 2, known, share, 64) for p in part.column(0).to_pylist()}
+              for share in range(collocations.PASSES)]
+    assert len(set.union(*shares)) == sum(map(len, shares)) == 199
+    assert max(map(len, shares)) < 150
