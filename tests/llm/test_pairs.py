@@ -181,6 +181,14 @@ def test_seeds_are_dealt_once(spark):
     assert "ReusedExchange" in plan.split("Initial Plan")[0]
 
 
+def test_a_line_said_many_times_is_matched_once_a_document(spark):
+    text = " ".join(WORDS[:12] * 30)
+    rows = spark.createDataFrame([(k, text) for k in range(20)], "row long, text string")
+    found = substring_dedup._with_source(rows.mapInArrow(substring_dedup._seed_rows, substring_dedup._SEED), "first.at[0]").collect()
+    assert found and len(found) == len({(r["seed"], r["row"]) for r in found})
+    assert all(r["at"] == sorted(r["at"]) and len(r["at"]) >= 29 and r["source_at"] == r["at"][0] for r in found)
+
+
 def test_large_groups_take_few_candidate_edges(spark):
     rng = random.Random(3)
     keys = {(f"c{i:04}", rng.randrange(5) + 10 * band) for i in range(300) for band in range(25)} | {("d1", 990), ("d2", 990), ("e", 991)}
