@@ -210,6 +210,17 @@ def test_nearest_index_compares_without_a_pass_per_dimension():
     assert (got[700:1200] == np.where((np.arange(500) >= 300) & (np.arange(500) < 350), np.arange(500) - 300, np.arange(500))).all()
 
 
+def test_pairs_at_the_limit_are_decided_exactly():
+    rng = np.random.default_rng(15)
+    x = rng.integers(0, 4, (300, 5)) * 0.125 + 1000.0  # many distances are exactly 0.5
+    exact = ((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2) <= 0.25
+    for distances in (True, False):
+        found = np.zeros_like(exact)
+        for rows, at, _ in regions.pairs_within(x, x, 0.5, distances):
+            found[rows, at] = True
+        assert (found == exact).all()
+
+
 def test_clusters_do_not_depend_on_the_regions(spark, monkeypatch):
     rng = np.random.default_rng(13)
     chain = np.column_stack([np.linspace(0, 20, 200), np.zeros(200), np.zeros(200)])
