@@ -210,6 +210,20 @@ def test_nearest_index_compares_without_a_pass_per_dimension():
     assert (got[700:1200] == np.where((np.arange(500) >= 300) & (np.arange(500) < 350), np.arange(500) - 300, np.arange(500))).all()
 
 
+def test_nearest_index_visits_only_blocks_near_by(monkeypatch):
+    rng = np.random.default_rng(14)
+    centres = rng.permutation(np.arange(40))[:, None] * 100.0
+    ref = np.concatenate([c + np.round(rng.normal(0, 1, (100, 4)), 1) for c in centres])
+    x = np.concatenate([ref[::50], centres[:, [0] * 4] + 0.05, rng.uniform(0, 4000, (50, 4))])
+    compared = []
+    real = np.flatnonzero
+    monkeypatch.setattr(dbscan.np, "flatnonzero", lambda a: (compared.append(a.size if a.ndim == 2 else 0), real(a))[1])
+    got = dbscan.nearest_index(x, ref)
+    exact = ((x[:, None, :] - ref[None, :, :]) ** 2).sum(axis=2)
+    assert (got == exact.argmin(axis=1)).all()
+    assert 0 < sum(compared) < exact.size / 4
+
+
 def test_pairs_at_the_limit_are_decided_exactly():
     rng = np.random.default_rng(15)
     x = rng.integers(0, 4, (300, 5)) * 0.125 + 1000.0  # many distances are exactly 0.5
